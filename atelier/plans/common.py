@@ -18,17 +18,40 @@ def brides_with_event(brides: DataFrame, *columns: str) -> DataFrame:
     return brides.where(F.col("event_date").isNotNull()).select("bride_id", "event_date", *columns)
 
 
-def kept_rentals(rentals: DataFrame, dresses: DataFrame, brides: DataFrame, *bride_columns: str) -> DataFrame:
-    """Distinct rentals of catalog dresses by brides with a known wedding date.
-
-    Returns the rental columns plus ``event_date``, ``year``, ``month`` of the
-    wedding and any extra ``bride_columns``. The dress check is a semi join, so
-    the price is attached later, after aggregating.
+def kept_rental_counts(
+    rentals: DataFrame,
+    dresses: DataFrame,
+    brides: DataFrame,
+    keys: list[str],
+    bride_columns: tuple[str, ...] = (),
+) -> DataFrame:
+    """Distinct rentals of catalog dresses by brides with a known wedding, counted per dress.
+
+    Returns ``keys`` (any of the rental columns, ``year`` and ``month`` of the
+    wedding, or ``bride_columns``), ``dress_id``, ``n`` (the number of rentals)
+    and the dress's ``category_id`` and ``dress_price``. Counting per dress
+    before attaching the catalog means a heavily rented dress reaches the
+    dress join as one row per group instead of one row per booking.
     """
-    return (
-        distinct_rentals(rentals)
+    rows = (
+        distinct_rentals(rentals.select("rental_id", "bride_id", "dress_id", "paid"))
         .join(brides_with_event(brides, *bride_columns), "bride_id")
-        .join(dresses.select("dress_id"), "dress_id", "left_semi")
         .withColumn("year", F.year("event_date"))
         .withColumn("month", F.month("event_date"))
     )
+    counts = rows.groupBy(*keys, "dress_id").agg(F.count(F.lit(1)).alias("n"))
+    return counts.join(dresses.select("dress_id", "category_id", "dress_price"), "dress_id")
+
+
+def left_join_nullable(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` USING ``key``, with NULL keys kept out of the shuffle.
+
+    Rows whose key is NULL can match nothing; they bypass the join instead of
+    all hashing into one partition, which matters when many keys are missing.
+    """
+    extra = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields if f.name != key]
+    unmatched = left.where(F.col(key).isNull()).select(*left.columns, *extra)
+    matched = left.where(F.col(key).isNotNull()).join(right, key, "left").select(
+        *left.columns, *[f.name for f in right.schema.fields if f.name != key]
+    )
+    return matched.unionByName(unmatched)
