@@ -141,6 +141,21 @@ def apply_bookings(appointments: DataFrame, booked: DataFrame, extend_from: Data
     return mark(appointments.select(*APPOINTMENT_COLUMNS)).unionByName(mark(added))
 
 
+def calendar_changes(appointments: DataFrame, booked: DataFrame, extend_from: DataFrame) -> DataFrame:
+    """Only the slots a booking run changed or added: booked existing slots and generated days."""
+    marks = booked.select(*SLOT_KEY, F.col("bride_id").alias("_bride"))
+    touched = appointments.select(*APPOINTMENT_COLUMNS).join(marks, SLOT_KEY)
+    added = as_new_appointments(generated_days(booked, extend_from), appointments).join(marks, SLOT_KEY, "left")
+    return touched.unionByName(added).select(
+        "turn_id",
+        "studio_id",
+        "turn_date",
+        "turn_minute",
+        F.coalesce(F.col("_bride"), F.col("bride_id")).alias("bride_id"),
+        F.when(F.col("_bride").isNotNull(), F.lit(PICKUP)).otherwise(F.col("turn_type")).alias("turn_type"),
+    )
+
+
 def pickup_requests(brides: DataFrame, appointments: DataFrame, lead_days: int = 7) -> DataFrame:
     """Pending brides with a wedding date, as ``studio_id, bride_id, target_date``."""
     return (
