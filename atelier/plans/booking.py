@@ -165,6 +165,18 @@ def pickup_requests(brides: DataFrame, appointments: DataFrame, lead_days: int =
     )
 
 
+def upcoming_requests(
+    brides: DataFrame, appointments: DataFrame, as_of: dt.date | dt.datetime, lead_days: int = 7
+) -> DataFrame:
+    """Pending brides whose target pickup date is on or after ``as_of``."""
+    return pickup_requests(brides, appointments, lead_days).where(F.col("target_date") >= F.lit(as_date(as_of)))
+
+
+def latest_request(brides: DataFrame, appointments: DataFrame, lead_days: int = 7) -> DataFrame:
+    """The pending bride with the latest target, lowest id on a tie (a per-task top-1)."""
+    return pickup_requests(brides, appointments, lead_days).orderBy(F.desc("target_date"), F.asc("bride_id")).limit(1)
+
+
 def book_all_pickups(
     brides: DataFrame, appointments: DataFrame, as_of: dt.date | dt.datetime, lead_days: int = 7
 ) -> tuple[DataFrame, DataFrame]:
@@ -173,9 +185,7 @@ def book_all_pickups(
     Returns ``(bookings, calendar)``: ``bride_id, studio_id, target_date,
     turn_date, turn_minute`` per request, and the updated calendar.
     """
-    today = as_date(as_of)
-    requests = pickup_requests(brides, appointments, lead_days).where(F.col("target_date") >= F.lit(today))
-    booked, start = book_requests(requests, appointments, today)
+    booked, start = book_requests(upcoming_requests(brides, appointments, as_of, lead_days), appointments, as_date(as_of))
     bookings = booked.select("bride_id", "studio_id", "target_date", "turn_date", "turn_minute")
     return bookings, apply_bookings(appointments, booked, start)
 
@@ -187,11 +197,8 @@ def book_pickup(
 
     Returns ``(booking, calendar)``: one row ``bride_id, studio_id,
     target_date, turn_date, turn_minute, generated`` and the updated calendar.
-    The choice is a top-1 ordering, which Spark runs as a per-task top-k.
     """
-    today = as_date(as_of)
-    one = pickup_requests(brides, appointments, lead_days).orderBy(F.desc("target_date"), F.asc("bride_id")).limit(1)
-    booked, start = book_requests(one, appointments, today)
+    booked, start = book_requests(latest_request(brides, appointments, lead_days), appointments, as_date(as_of))
     booking = booked.select("bride_id", "studio_id", "target_date", "turn_date", "turn_minute", "generated")
     return booking, apply_bookings(appointments, booked, start)
 

@@ -16,13 +16,14 @@ from pyspark.sql import types as T
 from atelier.functions.rules import revenue_sentence
 from atelier.plans.common import distinct_rentals, kept_rental_counts
 
-_REVENUE = F.sum(F.col("dress_price").cast("long") * F.col("n"))
+def _revenue():
+    return F.sum(F.col("dress_price").cast("long") * F.col("n"))
 
 
 def monthly_revenue(rentals: DataFrame, dresses: DataFrame, brides: DataFrame) -> DataFrame:
     """``month, revenue`` for every month number with a kept rental, all years pooled."""
     counts = kept_rental_counts(rentals, dresses, brides, ["month"])
-    return counts.groupBy(F.col("month").cast("int").alias("month")).agg(_REVENUE.alias("revenue"))
+    return counts.groupBy(F.col("month").cast("int").alias("month")).agg(_revenue().alias("revenue"))
 
 
 def revenue_report(months: Sequence[int], monthly: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def revenue_by_year_month(rentals: DataFrame, dresses: DataFrame, brides: DataFr
     paid = F.sum(F.when(F.col("paid"), F.col("dress_price").cast("long") * F.col("n")))
     return counts.groupBy(F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month")).agg(
         F.sum("n").cast("long").alias("rentals"),
-        _REVENUE.alias("revenue"),
+        _revenue().alias("revenue"),
         F.coalesce(paid, F.lit(0).cast("long")).alias("paid_revenue"),
     )
 
@@ -55,7 +56,7 @@ def revenue_by_studio_month(rentals: DataFrame, dresses: DataFrame, brides: Data
     counts = kept_rental_counts(rentals, dresses, brides, ["studio_id", "year", "month"], ("studio_id",))
     return counts.groupBy(
         "studio_id", F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month")
-    ).agg(F.sum("n").cast("long").alias("rentals"), _REVENUE.alias("revenue"))
+    ).agg(F.sum("n").cast("long").alias("rentals"), _revenue().alias("revenue"))
 
 
 def revenue_by_category(rentals: DataFrame, dresses: DataFrame, brides: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def revenue_by_category(rentals: DataFrame, dresses: DataFrame, brides: DataFram
     return counts.groupBy("category_id", F.col("year").cast("int").alias("year")).agg(
         F.sum("n").cast("long").alias("rentals"),
         F.count(F.lit(1)).alias("dresses"),
-        _REVENUE.alias("revenue"),
+        _revenue().alias("revenue"),
     )
 
 

@@ -169,3 +169,14 @@ def stream_late_requests(
         .option("checkpointLocation", checkpoint)
     )
     return spark.read.parquet(out)
+
+
+# DuckDB statement for the counts once the whole feed has been read.
+INTAKE_DAILY_COUNTS_SQL = """
+SELECT CAST(logged_at AS DATE) AS logged_day, coalesce(CASE
+  WHEN contains(substring(description, 1, 100), 'תוספת') OR contains(substring(description, 1, 100), 'רוכסן') THEN 'Complex'
+  WHEN contains(substring(description, 1, 100), 'הצרה') THEN 'Standard'
+  WHEN starts_with(substring(description, 1, 100), 'מכפלת') THEN 'Simple' END, 'rejected') AS fix_type,
+  count(DISTINCT fix_id) AS requests
+FROM alteration_requests GROUP BY 1, 2
+"""
