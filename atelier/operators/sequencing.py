@@ -28,10 +28,16 @@ DEFAULT_BUCKET_WIDTH = 4096
 def dedupe_copies(df: DataFrame, key: str) -> DataFrame:
     """One row per ``key``, for tables whose rows equal in ``key`` are identical copies.
 
-    Runs as an aggregate with a map-side partial step, so copies that sit in
-    the same input split are merged before the shuffle.
+    Because copies are identical, removing duplicate rows is enough: a hash
+    aggregate over the columns, with a map-side partial step so copies that
+    sit in the same input split merge before the shuffle. (Dropping duplicates
+    by key instead keeps the other columns in the aggregation buffer, which
+    forces a sort-based aggregate for string columns.) ``key`` documents the
+    identity the rows share.
     """
-    return df.dropDuplicates([key])
+    if key not in df.columns:
+        raise ValueError(f"{key} is not a column")
+    return df.distinct()
 
 
 def _group_key(columns: Sequence[str]) -> Column:
@@ -66,16 +72,15 @@ def sequence_within(
     within_value = Window.partitionBy(*sort_keys).orderBy(bucket)
     fine = fine.withColumn("_seq_in", F.sum("_seq_n").over(within_value) - F.col("_seq_n"))
 
-    coarse = fine.groupBy(*sort_keys).agg(F.sum("_seq_n").alias("_seq_m"))
-    within_group = Window.partitionBy(grp).orderBy(*order) if order else None
-    if within_group is None:
-        coarse = coarse.withColumn("_seq_out", F.lit(0).cast("long"))
-    else:
+    if order:
+        coarse = fine.groupBy(*sort_keys).agg(F.sum("_seq_n").alias("_seq_m"))
+        within_group = Window.partitionBy(grp).orderBy(*order)
         coarse = coarse.withColumn("_seq_out", F.sum("_seq_m").over(within_group) - F.col("_seq_m"))
-
-    offsets = fine.join(coarse, sort_keys).select(
-        *sort_keys, bucket, (F.col("_seq_out") + F.col("_seq_in")).alias("_seq_offset")
-    )
+        offsets = fine.join(coarse, sort_keys).select(
+            *sort_keys, bucket, (F.col("_seq_out") + F.col("_seq_in")).alias("_seq_offset")
+        )
+    else:
+        offsets = fine.select(*sort_keys, bucket, F.col("_seq_in").alias("_seq_offset"))
     in_bucket = Window.partitionBy(*sort_keys, bucket).orderBy(id_col)
     return (
         keyed.join(offsets, [*sort_keys, bucket])
