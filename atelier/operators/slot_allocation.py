@@ -151,31 +151,34 @@ def generated_days(booked: DataFrame, extend_from: DataFrame) -> DataFrame:
     )
 
 
+# New slot ids encode (studio, day, slot) below a fixed span of days after 1970,
+# so they are distinct without knowing the other new slots.
+ID_DAY_SPAN = 1 << 17
+MAX_ENCODED_STUDIO = (MAX_SAFE_ID // (ID_DAY_SPAN * SLOTS_PER_DAY)) - 1
+
+
 def with_fresh_turn_ids(new_slots: DataFrame, existing: DataFrame) -> DataFrame:
     """Give ``new_slots`` (``studio_id, turn_date, turn_minute`` on the slot grid) unused ids.
 
-    Ids start above every ``turn_id`` in ``existing`` and encode studio, date
-    and slot position, so they are distinct without any global numbering and
-    a recomputed partition gets the same ids. Two small aggregates (the
-    highest existing id and the new slots' key ranges) are read on the driver.
+    Ids start above every ``turn_id`` in ``existing`` (one scalar aggregate,
+    read on the Spark driver) and encode studio, day and slot position, so they
+    are distinct without any numbering across rows, and a recomputed partition
+    gets the same ids. A studio id or date outside the encodable range fails
+    the job instead of producing a clash.
     """
     top = existing.agg(F.max("turn_id").alias("m")).first()["m"]
     base = (top or 0) + 1
-    bounds = new_slots.agg(
-        F.min("studio_id").alias("s0"),
-        F.max("studio_id").alias("s1"),
-        F.min(F.unix_date("turn_date")).alias("d0"),
-        F.max(F.unix_date("turn_date")).alias("d1"),
-    ).first()
-    if bounds["s0"] is None:
-        return new_slots.withColumn("turn_id", F.lit(None).cast("long"))
-    span = bounds["d1"] - bounds["d0"] + 1
-    needed = base + (bounds["s1"] - bounds["s0"] + 1) * span * SLOTS_PER_DAY
-    if needed >= MAX_SAFE_ID:
-        raise OverflowError("studio and date ranges too wide to encode new slot ids")
-    position = (F.col("turn_minute") - F.lit(FIRST_MINUTE)) / F.lit(STEP_MINUTES)
-    encoded = (
-        (F.col("studio_id") - F.lit(bounds["s0"])) * F.lit(span)
-        + (F.unix_date("turn_date") - F.lit(bounds["d0"]))
-    ) * F.lit(SLOTS_PER_DAY) + position.cast("long")
-    return new_slots.withColumn("turn_id", (F.lit(base) + encoded).cast("long"))
+    if base >= MAX_SAFE_ID:
+        raise OverflowError("existing slot ids leave no room for new ones")
+    day = F.unix_date("turn_date").cast("long")
+    position = ((F.col("turn_minute") - F.lit(FIRST_MINUTE)) / F.lit(STEP_MINUTES)).cast("long")
+    encoded = (F.col("studio_id") * F.lit(ID_DAY_SPAN) + day) * F.lit(SLOTS_PER_DAY) + position
+    in_range = (
+        F.col("studio_id").between(0, MAX_ENCODED_STUDIO)
+        & day.between(0, ID_DAY_SPAN - 1)
+        & (F.lit(MAX_SAFE_ID) - F.lit(base) > encoded)
+    )
+    turn_id = F.when(in_range, F.lit(base) + encoded).otherwise(
+        F.raise_error(F.lit("slot id out of the encodable range")).cast("long")
+    )
+    return new_slots.withColumn("turn_id", turn_id)

@@ -8,10 +8,27 @@ from the stored files instead of recomputing the change.
 
 from __future__ import annotations
 
+from urllib.parse import urlparse
+
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 
+def _location(path: str) -> tuple[str, str, str]:
+    parsed = urlparse(path)
+    return (parsed.scheme or "file", parsed.netloc, parsed.path.rstrip("/"))
+
+
+def reads_from(df: DataFrame, path: str) -> bool:
+    """Whether any input file of ``df`` lies at or below ``path``."""
+    scheme, host, folder = _location(path)
+    for source in df.inputFiles():
+        s_scheme, s_host, s_path = _location(source)
+        if (s_scheme, s_host) == (scheme, host) and (s_path == folder or s_path.startswith(folder + "/")):
+            return True
+    return False
+
+
 def save_snapshot(df: DataFrame, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Write ``df`` to the new location ``path`` and return it as read back.
 
@@ -19,9 +36,7 @@ def save_snapshot(df: DataFrame, path: str, schema: T.StructType | None = None)
     (default: ``df``'s) is applied on the way back, so names and types are
     exactly as declared.
     """
-    target = path.rstrip("/")
-    for source in df.inputFiles():
-        if source.startswith(target + "/") or source == target or source.replace("file:", "").startswith(target + "/"):
-            raise ValueError(f"refusing to overwrite {path}: it is read by the table being saved")
+    if reads_from(df, path):
+        raise ValueError(f"refusing to overwrite {path}: it is read by the table being saved")
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(schema or df.schema).parquet(path)
