@@ -354,6 +354,12 @@ def book_all_pickups(
     return _book(spark, base_dir, run, out, single=False)
 
 
+def studio_pickup_capacity(spark: SparkSession, base_dir: str, run: DailyRun = SNAPSHOT_RUN) -> DataFrame:
+    """Pending pickups against free slots per studio and week."""
+    s = Salon(spark, base_dir)
+    return booking.studio_pickup_capacity(s.brides, s.appointments, run.as_of, run.lead_days)
+
+
 def duplicate_pickups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Brides holding more than one pickup."""
     return booking.duplicate_pickups(Salon(spark, base_dir).appointments)
@@ -391,6 +397,12 @@ def duplicate_bride_registrations(spark: SparkSession, base_dir: str) -> DataFra
     return quality.duplicate_bride_registrations(Salon(spark, base_dir).brides)
 
 
+def seamstress_skill_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seamstresses whose stored skill matches no job type."""
+    s = Salon(spark, base_dir)
+    return quality.seamstress_skill_anomalies(s.seamstresses, s.alterations)
+
+
 def approx_distinct_brides_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct renting brides per wedding month."""
     s = Salon(spark, base_dir)

@@ -39,6 +39,7 @@ def allocate_slots(
     requests: DataFrame,
     free_slots: DataFrame,
     extend_from: DataFrame,
+    extend: bool = True,
 ) -> DataFrame:
     """Assign each request a distinct slot of its studio.
 
@@ -49,7 +50,9 @@ def allocate_slots(
     first day new slots may be generated on for every studio that has requests.
 
     Returns the requests with ``turn_date``, ``turn_minute``, ``turn_id`` (NULL
-    for a generated slot) and ``generated``.
+    for a generated slot) and ``generated``. With ``extend=False`` no slot is
+    generated: requests that find no existing free slot keep NULL slot columns
+    (and ``generated`` false), while the others are served exactly as before.
     """
     key = ["studio_id"]
     wanted = requests.groupBy("studio_id", F.col("target_date").alias("day")).agg(
@@ -120,13 +123,16 @@ def allocate_slots(
     g = F.col("_g")
     new_date = open_day_number(F.col("_open_from") + F.floor(g / SLOTS_PER_DAY))
     new_minute = slot_minute(F.pmod(g, F.lit(SLOTS_PER_DAY))).cast("int")
-    return (
+    if not extend:
+        new_date, new_minute = F.lit(None).cast("date"), F.lit(None).cast("int")
+    out = (
         chosen.join(existing, ["studio_id", "_slot_no"], "left")
         .withColumn("turn_date", F.when(F.col("generated"), new_date).otherwise(F.col("_ex_date")))
         .withColumn("turn_minute", F.when(F.col("generated"), new_minute).otherwise(F.col("_ex_minute")))
         .withColumn("turn_id", F.when(~F.col("generated"), F.col("_ex_id")))
         .drop("_rank", "offset", "free_total", "_open_from", "_slot_no", "_g", "_ex_date", "_ex_minute", "_ex_id")
     )
+    return out if extend else out.withColumn("generated", F.lit(False))
 
 
 def generated_days(booked: DataFrame, extend_from: DataFrame) -> DataFrame:

@@ -111,11 +111,17 @@ def extension_start(requests: DataFrame, appointments: DataFrame, as_of: dt.date
     )
 
 
-def book_requests(requests: DataFrame, appointments: DataFrame, as_of: dt.date) -> tuple[DataFrame, DataFrame]:
-    """Allocate ``requests`` (``studio_id, bride_id, target_date``) and return ``(booked, extend_from)``."""
+def book_requests(
+    requests: DataFrame, appointments: DataFrame, as_of: dt.date, extend: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """Allocate ``requests`` (``studio_id, bride_id, target_date``) and return ``(booked, extend_from)``.
+
+    With ``extend=False`` only existing free slots are used; requests left
+    without one have NULL slot columns.
+    """
     start = extension_start(requests, appointments, as_of)
     offered = free_slots(appointments).join(requests.select("studio_id").distinct(), "studio_id", "left_semi")
-    return allocate_slots(requests, offered, start), start
+    return allocate_slots(requests, offered, start, extend), start
 
 
 def apply_bookings(appointments: DataFrame, booked: DataFrame, extend_from: DataFrame) -> DataFrame:
@@ -125,7 +131,7 @@ def apply_bookings(appointments: DataFrame, booked: DataFrame, extend_from: Data
     full (free slots included) up to the last generated booking of each studio,
     with fresh slot ids.
     """
-    marks = booked.select(*SLOT_KEY, F.col("bride_id").alias("_bride"))
+    marks = booked.where(F.col("turn_date").isNotNull()).select(*SLOT_KEY, F.col("bride_id").alias("_bride"))
 
     def mark(rows: DataFrame) -> DataFrame:
         return rows.join(marks, SLOT_KEY, "left").select(
@@ -178,14 +184,21 @@ def latest_request(brides: DataFrame, appointments: DataFrame, lead_days: int =
 
 
 def book_all_pickups(
-    brides: DataFrame, appointments: DataFrame, as_of: dt.date | dt.datetime, lead_days: int = 7
+    brides: DataFrame,
+    appointments: DataFrame,
+    as_of: dt.date | dt.datetime,
+    lead_days: int = 7,
+    extend: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """Book every pending bride whose target is on or after ``as_of``.
 
     Returns ``(bookings, calendar)``: ``bride_id, studio_id, target_date,
-    turn_date, turn_minute`` per request, and the updated calendar.
+    turn_date, turn_minute`` per request, and the updated calendar. With
+    ``extend=False`` calendars are not extended and brides who find no free
+    slot stay unbooked (NULL slot columns).
     """
-    booked, start = book_requests(upcoming_requests(brides, appointments, as_of, lead_days), appointments, as_date(as_of))
+    requests = upcoming_requests(brides, appointments, as_of, lead_days)
+    booked, start = book_requests(requests, appointments, as_date(as_of), extend)
     bookings = booked.select("bride_id", "studio_id", "target_date", "turn_date", "turn_minute")
     return bookings, apply_bookings(appointments, booked, start)
 
@@ -235,7 +248,70 @@ def pickup_lead_days(appointments: DataFrame, brides: DataFrame) -> DataFrame:
     )
 
 
+def week_start(day):
+    """The Sunday a date's week starts on."""
+    return F.date_sub(day, F.dayofweek(day) - 1)
+
+
+def studio_pickup_capacity(
+    brides: DataFrame, appointments: DataFrame, as_of: dt.date | dt.datetime, lead_days: int = 7
+) -> DataFrame:
+    """Per studio and week from ``as_of``: pending pickups against free slots.
+
+    ``requests`` counts pending brides whose target falls in the week,
+    ``free_slots`` the free slots dated that week, and ``unmet`` how many of the
+    requests up to that week the free slots up to that week cannot serve (the
+    running shortfall, never below zero), which is where the calendar will have
+    to be extended. Both sides are aggregated per week before they meet.
+    """
+    today = as_date(as_of)
+    asked = (
+        upcoming_requests(brides, appointments, today, lead_days)
+        .groupBy("studio_id", week_start(F.col("target_date")).alias("week_start"))
+        .agg(F.count(F.lit(1)).alias("requests"))
+    )
+    offered = (
+        free_slots(appointments)
+        .where(F.col("turn_date") >= F.lit(today))
+        .groupBy("studio_id", week_start(F.col("turn_date")).alias("week_start"))
+        .agg(F.count(F.lit(1)).alias("free_slots"))
+    )
+    weeks = asked.join(offered, ["studio_id", "week_start"], "full").select(
+        "studio_id",
+        "week_start",
+        F.coalesce(F.col("requests"), F.lit(0)).cast("long").alias("requests"),
+        F.coalesce(F.col("free_slots"), F.lit(0)).cast("long").alias("free_slots"),
+    )
+    running = Window.partitionBy("studio_id").orderBy("week_start")
+    balance = F.sum(F.col("requests") - F.col("free_slots")).over(running)
+    return weeks.withColumn("unmet", F.greatest(balance, F.lit(0)).cast("long"))
+
+
 # DuckDB statements computing the same results.
+STUDIO_PICKUP_CAPACITY_SQL = """
+WITH pending AS (
+  SELECT studio_id, CAST(event_date - 7 AS DATE) AS target_date FROM brides
+  WHERE event_date IS NOT NULL AND event_date - 7 >= DATE '2026-06-16'
+    AND bride_id NOT IN (SELECT bride_id FROM appointments WHERE turn_type = 'Pickup' AND bride_id IS NOT NULL)
+),
+asked AS (
+  SELECT studio_id, CAST(target_date - CAST(dayofweek(target_date) AS INTEGER) AS DATE) AS week_start, count(*) AS requests
+  FROM pending GROUP BY 1, 2
+),
+offered AS (
+  SELECT studio_id, CAST(turn_date - CAST(dayofweek(turn_date) AS INTEGER) AS DATE) AS week_start, count(*) AS free_slots
+  FROM appointments WHERE bride_id IS NULL AND turn_date >= DATE '2026-06-16' GROUP BY 1, 2
+),
+weeks AS (
+  SELECT coalesce(a.studio_id, o.studio_id) AS studio_id, coalesce(a.week_start, o.week_start) AS week_start,
+    coalesce(a.requests, 0) AS requests, coalesce(o.free_slots, 0) AS free_slots
+  FROM asked a FULL JOIN offered o ON a.studio_id = o.studio_id AND a.week_start = o.week_start
+)
+SELECT studio_id, week_start, requests, free_slots,
+  CAST(greatest(sum(requests - free_slots) OVER (PARTITION BY studio_id ORDER BY week_start), 0) AS BIGINT) AS unmet
+FROM weeks
+"""
+
 PICKUP_TARGETS_SQL = """
 SELECT bride_id, studio_id, event_date, CAST(event_date - 7 AS DATE) AS target_date FROM brides
 """

@@ -69,14 +69,24 @@ def calendar_window(
     )
 
 
-def open_day_slots(windows: DataFrame) -> DataFrame:
-    """``studio_id, turn_date, turn_minute`` for every open day in ``[start_date, end_date)``."""
+def open_day_slots(windows: DataFrame, legacy_first_day: bool = False) -> DataFrame:
+    """``studio_id, turn_date, turn_minute`` for every open day in ``[start_date, end_date)``.
+
+    With ``legacy_first_day`` the first day of a window is always kept, and so
+    is the day after it when the window starts on a Friday: the behaviour of
+    the salon's older calendar procedure, which skipped the weekend only when
+    stepping onto a Friday.
+    """
     days = windows.where(F.col("start_date") < F.col("end_date")).select(
-        "studio_id", F.explode(F.sequence("start_date", F.date_sub("end_date", 1))).alias("turn_date")
-    )
-    return days.where(is_open_day(F.col("turn_date"))).select(
-        "studio_id", "turn_date", F.explode(minutes_array()).alias("turn_minute")
+        "studio_id", "start_date", F.explode(F.sequence("start_date", F.date_sub("end_date", 1))).alias("turn_date")
     )
+    keep = is_open_day(F.col("turn_date"))
+    if legacy_first_day:
+        starts_friday = F.dayofweek("start_date") == 6
+        keep = keep | (F.col("turn_date") == F.col("start_date")) | (
+            starts_friday & (F.col("turn_date") == F.date_add("start_date", 1))
+        )
+    return days.where(keep).select("studio_id", "turn_date", F.explode(minutes_array()).alias("turn_minute"))
 
 
 def as_new_appointments(slots: DataFrame, existing: DataFrame) -> DataFrame:
@@ -91,9 +101,12 @@ def as_new_appointments(slots: DataFrame, existing: DataFrame) -> DataFrame:
     )
 
 
-def generate_appointment_slots(appointments: DataFrame, as_of: dt.datetime, keep_days: int = 7) -> DataFrame:
+def generate_appointment_slots(
+    appointments: DataFrame, as_of: dt.datetime, keep_days: int = 7, legacy_first_day: bool = False
+) -> DataFrame:
     """The free slots each studio's calendar is missing over its window."""
-    return as_new_appointments(open_day_slots(calendar_window(appointments, as_of, keep_days)), appointments)
+    windows = calendar_window(appointments, as_of, keep_days)
+    return as_new_appointments(open_day_slots(windows, legacy_first_day), appointments)
 
 
 def refresh_appointment_calendar(appointments: DataFrame, as_of: dt.datetime, keep_days: int = 7) -> DataFrame:

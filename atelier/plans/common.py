@@ -33,8 +33,9 @@ def kept_rental_counts(
     before attaching the catalog means a heavily rented dress reaches the
     dress join as one row per group instead of one row per booking.
     """
+    wanted = ["rental_id", "bride_id", "dress_id"] + (["paid"] if "paid" in keys else [])
     rows = (
-        distinct_rentals(rentals.select("rental_id", "bride_id", "dress_id", "paid"))
+        distinct_rentals(rentals.select(*wanted))
         .join(brides_with_event(brides, *bride_columns), "bride_id")
         .withColumn("year", F.year("event_date"))
         .withColumn("month", F.month("event_date"))

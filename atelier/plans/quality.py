@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from atelier.functions.rules import name_key, phone_key
+from atelier.functions.rules import JOB_TYPES, name_key, phone_key
 
 
 def duplicate_bride_registrations(brides: DataFrame) -> DataFrame:
@@ -31,6 +31,35 @@ def duplicate_bride_registrations(brides: DataFrame) -> DataFrame:
     )
 
 
+def seamstress_skill_anomalies(seamstresses: DataFrame, alterations: DataFrame) -> DataFrame:
+    """Seamstresses whose stored skill matches no job type exactly, and so never get work.
+
+    ``suggested_skill`` is the job type the stored value becomes once blanks
+    and letter case are ignored (NULL when none fits); ``workload`` is her
+    current number of jobs, counted with a partial aggregate before the join.
+    """
+    cleaned = F.initcap(F.trim(F.col("skill")))
+    jobs = alterations.where(F.col("seamstress_id").isNotNull()).groupBy("seamstress_id").agg(
+        F.count(F.lit(1)).alias("_jobs")
+    )
+    return (
+        seamstresses.where(F.col("skill").isNull() | ~F.col("skill").isin(list(JOB_TYPES)))
+        .select("seamstress_id", "skill", F.when(cleaned.isin(list(JOB_TYPES)), cleaned).alias("suggested_skill"))
+        .join(jobs, "seamstress_id", "left")
+        .select("seamstress_id", "skill", "suggested_skill", F.coalesce(F.col("_jobs"), F.lit(0)).cast("long").alias("workload"))
+    )
+
+
+SEAMSTRESS_SKILL_ANOMALIES_SQL = """
+SELECT s.seamstress_id, s.skill,
+  CASE WHEN upper(substr(trim(s.skill), 1, 1)) || lower(substr(trim(s.skill), 2)) IN ('Simple', 'Standard', 'Complex')
+       THEN upper(substr(trim(s.skill), 1, 1)) || lower(substr(trim(s.skill), 2)) END AS suggested_skill,
+  count(a.fix_id) AS workload
+FROM seamstresses s LEFT JOIN alterations a ON a.seamstress_id = s.seamstress_id
+WHERE s.skill IS NULL OR s.skill NOT IN ('Simple', 'Standard', 'Complex')
+GROUP BY s.seamstress_id, s.skill
+"""
+
 DUPLICATE_BRIDE_REGISTRATIONS_SQL = """
 WITH k AS (
   SELECT bride_id,

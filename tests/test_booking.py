@@ -90,6 +90,31 @@ def test_three_slots_six_brides(spark, scratch):
     assert again.count() == 0
 
 
+def test_without_extension_late_brides_stay_unbooked(spark):
+    today = D(2024, 6, 12)
+    appointments = frame(
+        spark,
+        "appointments",
+        [_appointment(1, 7, D(2024, 6, 13), 510), _appointment(2, 7, D(2024, 6, 13), 540), _appointment(3, 7, D(2024, 6, 16), 510)],
+    )
+    brides = frame(
+        spark,
+        "brides",
+        [_bride(1, 7, D(2024, 6, 20)), _bride(2, 7, D(2024, 6, 20)), _bride(3, 7, D(2024, 6, 20)),
+         _bride(4, 7, D(2024, 6, 21)), _bride(5, 7, D(2024, 7, 1))],
+    )
+    bookings, calendar = booking.book_all_pickups(brides, appointments, today, extend=False)
+    got = {r.bride_id: (r.turn_date, r.turn_minute) for r in bookings.collect()}
+    assert got == {
+        1: (D(2024, 6, 13), 510),
+        2: (D(2024, 6, 13), 540),
+        3: (D(2024, 6, 16), 510),
+        4: (None, None),
+        5: (None, None),
+    }
+    assert calendar.count() == 3 and calendar.where("turn_type = 'Pickup'").count() == 3
+
+
 def test_book_pickup_takes_latest_target(spark):
     today = D(2024, 6, 12)
     appointments = frame(spark, "appointments", [_appointment(1, 7, D(2024, 6, 13), 510)])

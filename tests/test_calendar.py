@@ -33,6 +33,15 @@ def test_window_starting_on_friday_skips_the_weekend(spark):
     assert calendar.calendar_window(slots, AS_OF).first().start_date == D(2024, 6, 14)
 
 
+def test_legacy_first_day_keeps_friday_and_saturday(spark):
+    windows = spark.createDataFrame([(1, D(2024, 6, 14), D(2024, 6, 17))], "studio_id long, start_date date, end_date date")
+    days = sorted({r.turn_date for r in calendar.open_day_slots(windows, legacy_first_day=True).collect()})
+    assert days == [D(2024, 6, 14), D(2024, 6, 15), D(2024, 6, 16)]
+    saturday = spark.createDataFrame([(1, D(2024, 6, 15), D(2024, 6, 17))], "studio_id long, start_date date, end_date date")
+    days = sorted({r.turn_date for r in calendar.open_day_slots(saturday, legacy_first_day=True).collect()})
+    assert days == [D(2024, 6, 15), D(2024, 6, 16)]
+
+
 def test_purge_boundary_depends_on_the_time_of_day(spark):
     slots = frame(spark, "appointments", [_slot(1, 1, D(2024, 6, 4)), _slot(2, 1, D(2024, 6, 5)), _slot(3, 1, D(2024, 6, 6))])
     kept = {r.turn_date for r in calendar.purge_old_appointments(slots, AS_OF).collect()}

@@ -61,6 +61,8 @@ CASES = {
     "stream_intake_daily_counts": (jobs.stream_intake_daily_counts, intake.INTAKE_DAILY_COUNTS_SQL),
     "stream_late_requests": (jobs.stream_late_requests, routing.LATE_ALTERATION_REQUESTS_SQL),
     "stream_rental_revenue": (jobs.stream_rental_revenue, revenue.REVENUE_BY_YEAR_MONTH_SQL),
+    "studio_pickup_capacity": (jobs.studio_pickup_capacity, booking.STUDIO_PICKUP_CAPACITY_SQL),
+    "seamstress_skill_anomalies": (jobs.seamstress_skill_anomalies, quality.SEAMSTRESS_SKILL_ANOMALIES_SQL),
 }
 
 
