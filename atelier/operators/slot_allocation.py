@@ -163,19 +163,27 @@ ID_DAY_SPAN = 1 << 17
 MAX_ENCODED_STUDIO = (MAX_SAFE_ID // (ID_DAY_SPAN * SLOTS_PER_DAY)) - 1
 
 
-def with_fresh_turn_ids(new_slots: DataFrame, existing: DataFrame) -> DataFrame:
-    """Give ``new_slots`` (``studio_id, turn_date, turn_minute`` on the slot grid) unused ids.
-
-    Ids start above every ``turn_id`` in ``existing`` (one scalar aggregate,
-    read on the Spark driver) and encode studio, day and slot position, so they
-    are distinct without any numbering across rows, and a recomputed partition
-    gets the same ids. A studio id or date outside the encodable range fails
-    the job instead of producing a clash.
-    """
+def fresh_id_base(existing: DataFrame) -> int:
+    """The first id above every ``turn_id`` of ``existing`` (one scalar aggregate)."""
     top = existing.agg(F.max("turn_id").alias("m")).first()["m"]
     base = (top or 0) + 1
     if base >= MAX_SAFE_ID:
         raise OverflowError("existing slot ids leave no room for new ones")
+    return base
+
+
+def with_fresh_turn_ids(new_slots: DataFrame, existing: DataFrame | None = None, base: int | None = None) -> DataFrame:
+    """Give ``new_slots`` (``studio_id, turn_date, turn_minute`` on the slot grid) unused ids.
+
+    Ids start at ``base`` (by default just above every ``turn_id`` of
+    ``existing``) and encode studio, day and slot position, so they are
+    distinct without any numbering across rows, a recomputed partition gets the
+    same ids, and slots generated later from the same base never clash with
+    earlier ones. A studio id or date outside the encodable range fails the job
+    instead of producing a clash.
+    """
+    if base is None:
+        base = fresh_id_base(existing)
     day = F.unix_date("turn_date").cast("long")
     position = ((F.col("turn_minute") - F.lit(FIRST_MINUTE)) / F.lit(STEP_MINUTES)).cast("long")
     encoded = (F.col("studio_id") * F.lit(ID_DAY_SPAN) + day) * F.lit(SLOTS_PER_DAY) + position

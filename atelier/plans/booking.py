@@ -147,11 +147,15 @@ def apply_bookings(appointments: DataFrame, booked: DataFrame, extend_from: Data
     return mark(appointments.select(*APPOINTMENT_COLUMNS)).unionByName(mark(added))
 
 
-def calendar_changes(appointments: DataFrame, booked: DataFrame, extend_from: DataFrame) -> DataFrame:
+def calendar_changes(
+    appointments: DataFrame, booked: DataFrame, extend_from: DataFrame, id_base: int | None = None
+) -> DataFrame:
     """Only the slots a booking run changed or added: booked existing slots and generated days."""
-    marks = booked.select(*SLOT_KEY, F.col("bride_id").alias("_bride"))
+    marks = booked.where(F.col("turn_date").isNotNull()).select(*SLOT_KEY, F.col("bride_id").alias("_bride"))
     touched = appointments.select(*APPOINTMENT_COLUMNS).join(marks, SLOT_KEY)
-    added = as_new_appointments(generated_days(booked, extend_from), appointments).join(marks, SLOT_KEY, "left")
+    added = as_new_appointments(generated_days(booked, extend_from), appointments, id_base).join(
+        marks, SLOT_KEY, "left"
+    )
     return touched.unionByName(added).select(
         "turn_id",
         "studio_id",

@@ -89,9 +89,9 @@ def open_day_slots(windows: DataFrame, legacy_first_day: bool = False) -> DataFr
     return days.where(keep).select("studio_id", "turn_date", F.explode(minutes_array()).alias("turn_minute"))
 
 
-def as_new_appointments(slots: DataFrame, existing: DataFrame) -> DataFrame:
-    """Free appointment rows for ``slots``, with ids unused in ``existing``."""
-    return with_fresh_turn_ids(slots, existing).select(
+def as_new_appointments(slots: DataFrame, existing: DataFrame, id_base: int | None = None) -> DataFrame:
+    """Free appointment rows for ``slots``, with ids unused in ``existing`` (or from ``id_base``)."""
+    return with_fresh_turn_ids(slots, existing, id_base).select(
         "turn_id",
         "studio_id",
         "turn_date",
