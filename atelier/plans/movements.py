@@ -12,10 +12,11 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import types as T
 
 from atelier.functions.rules import PICKUP
 from atelier.plans.common import brides_with_event, distinct_rentals, left_join_nullable
+from atelier.sources.commits import read_committed, write_committed
 
 MOVEMENT_COLUMNS = ["bride_id", "bride_name", "bride_phone", "dress_id", "action", "paid"]
 OVERDUE_RETURN = "Overdue Return"
@@ -115,13 +116,22 @@ def movements_over_days(
 
 _DAY_DIR = re.compile(r"/day=(\d{4}-\d{2}-\d{2})/")
 
+BACKFILL_SCHEMA = T.StructType(
+    [
+        T.StructField("day", T.DateType()),
+        T.StructField("bride_id", T.LongType()),
+        T.StructField("bride_name", T.StringType()),
+        T.StructField("bride_phone", T.StringType()),
+        T.StructField("dress_id", T.LongType()),
+        T.StructField("action", T.StringType()),
+        T.StructField("paid", T.BooleanType()),
+    ]
+)
+
 
 def written_days(spark: SparkSession, out_path: str) -> set[dt.date]:
-    """Days whose partition already exists under ``out_path`` (a file listing, no scan)."""
-    try:
-        files = spark.read.parquet(out_path).inputFiles()
-    except AnalysisException:
-        return set()
+    """Days already committed under ``out_path`` (read from the file listing, no scan)."""
+    files = read_committed(spark, out_path, [], BACKFILL_SCHEMA).inputFiles()
     return {dt.date.fromisoformat(m.group(1)) for f in files if (m := _DAY_DIR.search(f))}
 
 
@@ -136,29 +146,20 @@ def daily_movements_backfill(
 ) -> DataFrame:
     """Rebuild the daily list for every day from ``first_day`` to ``last_day`` into ``out_path``.
 
-    Each day is its own ``day=`` partition, replaced atomically by dynamic
-    partition overwrite. A rerun after a stop lists the partitions already
-    written and computes only the missing days, leaving written days alone.
-    Returns the whole backfill read back from ``out_path``.
+    Each day is its own ``day=`` partition. A run writes the days still
+    missing as one committed attempt; a rerun after a stop lists the days
+    already committed and computes only the others. Written days are never
+    touched, and a run that stopped before committing leaves nothing visible.
+    Returns the whole backfill as committed under ``out_path``.
     """
     spark = brides.sparkSession
     wanted = [first_day + dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)]
     missing = sorted(set(wanted) - written_days(spark, out_path))
     if missing:
-        (
-            movements_over_days(brides, rentals, appointments, missing, min_days)
-            .repartition("day")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
-            .parquet(out_path)
-        )
-    try:
-        result = spark.read.parquet(out_path)
-    except AnalysisException:
-        return movements_over_days(brides, rentals, appointments, wanted, min_days).limit(0)
-    return result.where(F.col("day").between(F.lit(first_day), F.lit(last_day))).select(
-        F.col("day").cast("date"), *MOVEMENT_COLUMNS
+        days = movements_over_days(brides, rentals, appointments, missing, min_days).repartition("day")
+        write_committed(days, out_path, partition_by=("day",))
+    return read_committed(spark, out_path, [], BACKFILL_SCHEMA).where(
+        F.col("day").between(F.lit(first_day), F.lit(last_day))
     )
 
 

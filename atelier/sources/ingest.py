@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atelier.operators.sequencing import dedupe_copies
+from atelier.sources.schemas import RENTALS
 
 RENTAL_COLUMNS = ["rental_id", "bride_id", "dress_id", "paid", "taken_on", "returned_on", "booked_at"]
 QUARANTINE_COLUMNS = ["rental_id", "bride_id", "dress_id", "taken_on", "returned_on", "reason"]
@@ -50,21 +51,26 @@ def rental_quarantine(checked: DataFrame) -> DataFrame:
 
 
 def ingest_rentals(rentals: DataFrame, dresses: DataFrame, curated_path: str, quarantine_path: str) -> DataFrame:
-    """Write the curated and quarantined rentals; return the curated table as written.
+    """Write the curated and quarantined rentals to new locations; return the curated table.
 
-    Both outputs are overwritten as a whole from the same deterministic input,
-    so rerunning over the same feed writes the same tables. The checks are
-    persisted once (to the curated location's sibling) instead of recomputing
-    the dedupe and join for each output.
+    Neither location may exist yet: ingestion never replaces a table. Every
+    step is deterministic, so rerunning over the same feed (into new
+    locations) writes the same tables. The checks are computed once and both
+    outputs are split from them in one pass: the check column is written as a
+    partition of one staging table next to the curated location.
     """
-    checked = rental_checks(rentals, dresses)
-    staged = f"{curated_path.rstrip('/')}_checked"
-    checked.write.mode("overwrite").parquet(staged)
     spark = rentals.sparkSession
+    staged = f"{curated_path.rstrip('/')}_checked"
+    outcome = F.when(F.col("reason").isNull(), F.lit("curated")).otherwise(F.lit("quarantined"))
+    rental_checks(rentals, dresses).withColumn("outcome", outcome).write.mode("errorifexists").partitionBy(
+        "outcome"
+    ).parquet(staged)
     stored = spark.read.parquet(staged)
-    curated_rentals(stored).write.mode("overwrite").parquet(curated_path)
-    rental_quarantine(stored).write.mode("overwrite").parquet(quarantine_path)
-    return spark.read.schema(curated_rentals(checked).schema).parquet(curated_path)
+    curated_rentals(stored.where(F.col("outcome") == "curated")).write.mode("errorifexists").parquet(curated_path)
+    rental_quarantine(stored.where(F.col("outcome") == "quarantined")).write.mode("errorifexists").parquet(
+        quarantine_path
+    )
+    return spark.read.schema(RENTALS).parquet(curated_path)
 
 
 INGEST_RENTALS_SQL = """

@@ -2,6 +2,6 @@
 
 All of them read a feed folder with Structured Streaming, checkpoint to a
 folder the caller names (on the cluster's shared storage), and either append
-to an exactly-once file sink or write one ``batch=N`` folder per micro-batch
-that a replayed batch overwrites with the same rows.
+to an exactly-once file sink or commit each micro-batch's rows once, so a
+replayed batch adds nothing and nothing is ever deleted.
 """

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
+
+from atelier.sources.commits import committed, is_committed, read_committed, write_committed
 
 
 def read_feed(
@@ -22,29 +24,38 @@ def read_feed(
     return reader.parquet(folder)
 
 
-def batch_path(out: str, batch_id: int) -> str:
-    return f"{out.rstrip('/')}/batch={batch_id}"
-
-
 def write_batch(df: DataFrame, out: str, batch_id: int) -> None:
-    """Write a micro-batch's rows to their own folder; a replay overwrites it with the same rows."""
-    df.write.mode("overwrite").parquet(batch_path(out, batch_id))
+    """Commit a micro-batch's rows once under ``out``; a replayed batch writes nothing.
+
+    Micro-batches are replayed with the same input after a restart, so a batch
+    that already committed has nothing to add; one cut short before its commit
+    is written again into a new attempt and the partial one stays invisible.
+    """
+    if not is_committed(df.sparkSession, out, {"batch": batch_id}):
+        write_committed(df, out, {"batch": batch_id})
 
 
 def read_batches(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
-    """Every batch written under ``out`` (no rows if nothing was written yet)."""
-    try:
-        return spark.read.parquet(out).select(*schema.fieldNames())
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    """Every committed batch under ``out``; ``schema`` may ask for the ``batch`` number."""
+    return read_committed(spark, out, ["batch"], schema)
 
 
-def read_batch(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
-    """The rows one batch wrote, or ``None`` when that batch wrote nothing."""
-    try:
-        return spark.read.parquet(batch_path(out, batch_id))
-    except AnalysisException:
+def read_batch(spark: SparkSession, out: str, batch_id: int, schema: T.StructType) -> DataFrame | None:
+    """The rows one batch committed, or ``None`` when it committed nothing."""
+    if not is_committed(spark, out, {"batch": batch_id}):
         return None
+    return read_batches(spark, out, T.StructType([*schema.fields, T.StructField("batch", T.IntegerType())])).where(
+        F.col("batch") == batch_id
+    ).select(*schema.fieldNames())
+
+
+def latest_batch(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
+    """The rows of the highest committed batch under ``out``."""
+    done = committed(spark, out, ["batch"])
+    if done is None:
+        return spark.createDataFrame([], schema)
+    top = done.agg(F.max("batch")).first()[0]
+    return read_batch(spark, out, top, schema)
 
 
 def run_until_caught_up(writer) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from atelier.functions.rules import classify_description
 from atelier.plans.routing import ASSIGNED_COLUMNS, assign_requests, job_counts, rejected_requests
 from atelier.sources.schemas import ALTERATION_REQUESTS
-from atelier.streaming.feeds import read_batch, read_batches, read_feed, run_until_caught_up, write_batch
+from atelier.streaming.feeds import latest_batch, read_batch, read_batches, read_feed, run_until_caught_up, write_batch
 
 ASSIGNED_SCHEMA = T.StructType(
     [
@@ -23,19 +23,26 @@ ASSIGNED_SCHEMA = T.StructType(
     ]
 )
 LOADS_SCHEMA = T.StructType([T.StructField("seamstress_id", T.LongType()), T.StructField("workload", T.LongType())])
+COUNTS_SCHEMA = T.StructType(
+    [
+        T.StructField("logged_day", T.DateType()),
+        T.StructField("fix_type", T.StringType()),
+        T.StructField("requests", T.LongType()),
+    ]
+)
 
 
 def _assign_each_batch(out: str, seamstresses: DataFrame, history_loads: DataFrame):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         requests = batch.persist()
-        loads = read_batch(spark, f"{out}/loads", batch_id - 1) if batch_id > 0 else None
+        loads = read_batch(spark, f"{out}/loads", batch_id - 1, LOADS_SCHEMA) if batch_id > 0 else None
         loads = history_loads if loads is None else loads
         assigned_out, rejected_out = f"{out}/assigned", f"{out}/rejected"
         write_batch(assign_requests(requests, seamstresses, loads), assigned_out, batch_id)
         write_batch(rejected_requests(requests), rejected_out, batch_id)
         added = (
-            read_batch(spark, assigned_out, batch_id)
+            read_batch(spark, assigned_out, batch_id, ASSIGNED_SCHEMA)
             .where(F.col("seamstress_id").isNotNull())
             .groupBy("seamstress_id")
             .agg(F.count(F.lit(1)).alias("workload"))
@@ -69,9 +76,9 @@ def stream_assign_alterations(
 
     Redelivered copies are dropped across micro-batches by the stream's
     checkpointed de-duplication state. Each batch writes its assignments,
-    rejects and the seamstresses' new loads to ``batch=N`` folders under
+    rejects and the seamstresses' new loads as committed batches under
     ``out``; a batch replayed after a restart starts from the loads of the
-    batch before it and rewrites the same rows. The first batch starts from
+    batch before it and skips whatever it had already committed. The first batch starts from
     the loads in the alterations history.
     """
     feed = read_feed(spark, feed_folder, ALTERATION_REQUESTS, glob=glob, max_files_per_batch=max_files_per_batch)
@@ -124,14 +131,7 @@ def stream_intake_daily_counts(
         .foreachBatch(lambda counts, batch_id: write_batch(counts, out, batch_id))
         .option("checkpointLocation", checkpoint)
     )
-    return latest_version(spark, out)
-
-
-def latest_version(spark: SparkSession, out: str) -> DataFrame:
-    """The rows of the highest ``batch=N`` folder under ``out``."""
-    versions = spark.read.parquet(out)
-    top = versions.agg(F.max("batch")).first()[0]
-    return versions.where(F.col("batch") == top).drop("batch")
+    return latest_batch(spark, out, COUNTS_SCHEMA)
 
 
 def late_requests_stream(requests: DataFrame, hours: int = 48) -> DataFrame:

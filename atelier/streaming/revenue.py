@@ -7,8 +7,19 @@ from pyspark.sql import functions as F
 
 from atelier.plans.common import brides_with_event
 from atelier.sources.schemas import RENTALS
-from atelier.streaming.feeds import read_feed, run_until_caught_up, write_batch
-from atelier.streaming.intake import latest_version
+from pyspark.sql import types as T
+
+from atelier.streaming.feeds import latest_batch, read_feed, run_until_caught_up, write_batch
+
+TOTALS_SCHEMA = T.StructType(
+    [
+        T.StructField("year", T.IntegerType()),
+        T.StructField("month", T.IntegerType()),
+        T.StructField("rentals", T.LongType()),
+        T.StructField("revenue", T.LongType()),
+        T.StructField("paid_revenue", T.LongType()),
+    ]
+)
 
 
 def rental_revenue_totals(rentals: DataFrame, dresses: DataFrame, brides: DataFrame) -> DataFrame:
@@ -44,7 +55,7 @@ def stream_rental_revenue(
     glob: str = "*.parquet",
     max_files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep the totals up to date; each batch writes the complete table as a new version."""
+    """Keep the totals up to date; each batch commits the complete table, the latest one is current."""
     feed = read_feed(spark, feed_folder, RENTALS, glob=glob, max_files_per_batch=max_files_per_batch)
     run_until_caught_up(
         rental_revenue_totals(feed, dresses, brides)
@@ -52,7 +63,7 @@ def stream_rental_revenue(
         .foreachBatch(lambda totals, batch_id: write_batch(totals, out, batch_id))
         .option("checkpointLocation", checkpoint)
     )
-    return latest_version(spark, out).select(
+    return latest_batch(spark, out, TOTALS_SCHEMA).select(
         "year",
         "month",
         "rentals",

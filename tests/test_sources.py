@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import uuid
 
+from urllib.parse import urlparse
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -37,10 +39,14 @@ def test_snapshot_never_overwrites_its_input(spark, scratch):
 def test_ingest_rerun_writes_the_same_tables(spark, scratch):
     s = Salon(spark, data_dir("odd"))
     root = os.path.join(scratch, f"ingest-{uuid.uuid4().hex}")
-    one = sorted(map(tuple, ingest.ingest_rentals(s.rentals, s.dresses, f"{root}/c", f"{root}/q").collect()))
-    two = sorted(map(tuple, ingest.ingest_rentals(s.rentals, s.dresses, f"{root}/c", f"{root}/q").collect()))
+    one = sorted(map(tuple, ingest.ingest_rentals(s.rentals, s.dresses, f"{root}/c1", f"{root}/q1").collect()))
+    two = sorted(map(tuple, ingest.ingest_rentals(s.rentals, s.dresses, f"{root}/c2", f"{root}/q2").collect()))
     assert one == two
-    quarantined = spark.read.parquet(f"{root}/q").count()
+    q1 = sorted(map(tuple, spark.read.parquet(f"{root}/q1").collect()), key=str)
+    assert q1 == sorted(map(tuple, spark.read.parquet(f"{root}/q2").collect()), key=str)
+    with pytest.raises(Exception):
+        ingest.ingest_rentals(s.rentals, s.dresses, f"{root}/c1", f"{root}/q1")
+    quarantined = len(q1)
     assert len(one) + quarantined == s.rentals.select("rental_id").distinct().count()
 
 
@@ -50,7 +56,8 @@ def test_backfill_computes_only_missing_days(spark, scratch):
     first = movements.daily_movements_backfill(
         s.brides, s.rentals, s.appointments, dt.date(2026, 6, 1), dt.date(2026, 6, 5), out
     )
-    before = {f: os.path.getmtime(f) for f in first.inputFiles() if f.startswith("file:") is False}
+    before = {urlparse(f).path: os.path.getmtime(urlparse(f).path) for f in first.inputFiles()}
+    assert before
     done = movements.written_days(spark, out)
     assert done == {dt.date(2026, 6, d) for d in range(1, 6)}
     whole = movements.daily_movements_backfill(

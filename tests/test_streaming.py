@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from atelier.plans import routing
 from atelier.sources.tables import Salon, table_path
 from atelier.streaming import intake
+from atelier.streaming.feeds import read_batches
 from tests.conftest import data_dir
 
 
@@ -49,7 +50,8 @@ def test_assignment_stream_over_batches_and_restart(spark, scratch):
     assert _rows(got) == _rows(expected)
     again = intake.stream_assign_alterations(spark, feed, s.alterations, s.seamstresses, out, ckpt, max_files_per_batch=1)
     assert _rows(again) == _rows(expected)
-    rejected = spark.read.parquet(os.path.join(out, "rejected")).select("fix_id", "description", "reason")
+    schema = "fix_id long, description string, reason string"
+    rejected = read_batches(spark, os.path.join(out, "rejected"), spark.createDataFrame([], schema).schema)
     assert _rows(rejected) == _rows(routing.rejected_requests(s.alteration_requests))
 
 
