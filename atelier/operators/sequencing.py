@@ -5,14 +5,15 @@ single task. When a group is hot (one skill, one studio or one category can
 hold a third of all rows) that task holds a third of the data. The numbering
 here runs in three levels instead:
 
-1. rows are cut into buckets of ``width`` consecutive ids; a bucket can hold at
-   most ``width`` rows because ids are unique within a group;
+1. rows are cut into buckets of ``2**bucket_bits`` consecutive ids (an exact
+   arithmetic shift); a bucket holds at most that many rows because ids are
+   unique within a group;
 2. bucket sizes are aggregated and turned into offsets with windows over the
    aggregated counts only (distinct sort values per group, buckets per value);
 3. rows are numbered within their bucket and shifted by the bucket's offset.
 
 Only aggregated counts ever meet in one task, and every row-level window
-partition holds at most ``width`` rows.
+partition holds at most one bucket of rows.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_WIDTH = 4096
+# Buckets hold 2**12 = 4096 consecutive ids.
+DEFAULT_BUCKET_BITS = 12
 
 
 def dedupe_copies(df: DataFrame, key: str) -> DataFrame:
@@ -53,7 +55,7 @@ def sequence_within(
     id_col: str,
     *,
     name: str = "seq",
-    width: int = DEFAULT_BUCKET_WIDTH,
+    bucket_bits: int = DEFAULT_BUCKET_BITS,
 ) -> DataFrame:
     """Add ``name``: 1, 2, 3, ... within each ``by`` group, ordered by ``(*order, id_col)``.
 
@@ -64,7 +66,7 @@ def sequence_within(
     """
     grp, bucket = "_seq_group", "_seq_bucket"
     keyed = df.withColumn(grp, _group_key(by)).withColumn(
-        bucket, F.floor(F.col(id_col) / F.lit(width)).cast("long")
+        bucket, F.shiftright(F.col(id_col).cast("long"), bucket_bits)
     )
     sort_keys = [grp, *order]
 
