@@ -23,8 +23,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Buckets hold 2**12 = 4096 consecutive ids.
-DEFAULT_BUCKET_BITS = 12
+# Buckets hold 2**16 = 65,536 consecutive ids: row-level window partitions stay
+# small while the aggregated level has 65,536 times fewer rows than the input.
+DEFAULT_BUCKET_BITS = 16
 
 
 def dedupe_copies(df: DataFrame, key: str) -> DataFrame:

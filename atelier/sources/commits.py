@@ -62,5 +62,5 @@ def read_committed(spark: SparkSession, root: str, keys: list[str], schema: T.St
     done = committed(spark, base, keys)
     if done is None:
         return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(f"{base}/data").join(F.broadcast(done), [*keys, "attempt"], "left_semi")
+    rows = spark.read.parquet(f"{base}/data").join(done, [*keys, "attempt"], "left_semi")
     return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])

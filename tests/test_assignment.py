@@ -16,7 +16,7 @@ from tests.frames import frame
 
 
 def greedy(jobs, workers):
-    """The reference loop: each job in id order to the least-loaded worker of its group."""
+    """The plain loop: each job in id order to the least-loaded worker of its group."""
     loads = {w: load for w, (_, load) in workers.items()}
     out = {}
     for job_id, group in sorted(jobs):
