@@ -17,6 +17,7 @@ from atelier.functions.rules import PICKUP, as_date
 from atelier.operators.open_days import is_open_day, open_day_number, open_days_before
 from atelier.operators.slot_allocation import allocate_slots, generated_days
 from atelier.plans.calendar import APPOINTMENT_COLUMNS, as_new_appointments
+from atelier.sources.workspace import materialize
 
 BRIDE_COLUMNS = ["bride_id", "bride_name", "bride_phone", "event_date", "studio_id"]
 SLOT_KEY = ["studio_id", "turn_date", "turn_minute"]
@@ -119,9 +120,14 @@ def book_requests(
     With ``extend=False`` only existing free slots are used; requests left
     without one have NULL slot columns.
     """
+    # Requests and free slots are each read by several steps: compute them once,
+    # and keep the allocation itself, which both the bookings and the calendar use.
+    requests = materialize(requests)
     start = extension_start(requests, appointments, as_of)
-    offered = free_slots(appointments).join(requests.select("studio_id").distinct(), "studio_id", "left_semi")
-    return allocate_slots(requests, offered, start, extend), start
+    offered = materialize(
+        free_slots(appointments).join(requests.select("studio_id").distinct(), "studio_id", "left_semi")
+    )
+    return materialize(allocate_slots(requests, offered, start, extend)), start
 
 
 def apply_bookings(appointments: DataFrame, booked: DataFrame, extend_from: DataFrame) -> DataFrame:

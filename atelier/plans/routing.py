@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from atelier.functions.rules import JOB_TYPES, classify_description, rejection_reason
 from atelier.operators.leveling import assign_least_loaded
 from atelier.operators.sequencing import dedupe_copies
+from atelier.sources.workspace import materialize
 
 REQUEST_COLUMNS = ["fix_id", "bride_id", "dress_id", "description", "logged_at"]
 ASSIGNED_COLUMNS = [*REQUEST_COLUMNS, "fix_type", "seamstress_id"]
@@ -93,12 +94,13 @@ def assign_requests(
     """
     if on_invalid not in ("skip", "fail"):
         raise ValueError("on_invalid must be 'skip' or 'fail'")
-    classified = classify_requests(requests)
+    # The batch and the loads are each read by several steps: compute them once.
+    classified = materialize(classify_requests(requests))
     if on_invalid == "fail":
         bad = classified.where(F.col("fix_type").isNull()).select("fix_id").limit(1).collect()
         if bad:
             raise RejectedRequests(f"request {bad[0]['fix_id']} matches no classification rule")
-    workers = (
+    workers = materialize(
         seamstresses.where(F.col("skill").isin(list(JOB_TYPES)))
         .select("seamstress_id", "skill")
         .join(loads.select("seamstress_id", "workload"), "seamstress_id", "left")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -28,3 +28,15 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, label: str) -> str:
     """A new, never used folder below the shared checkpoint folder."""
     return f"{shared_dir(spark)}/atelier/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and continue from there.
+
+    For intermediate results that a plan reads several times (a batch that is
+    both counted and numbered, per-worker loads used by several steps): the
+    source is scanned once instead of once per reference, and the lineage is
+    cut, so a lost executor recomputes from the checkpoint files rather than
+    from the raw tables.
+    """
+    return df.checkpoint(eager=True)
