@@ -144,9 +144,11 @@ def overdue_returns(spark: SparkSession, base_dir: str, run: DailyRun = SNAPSHOT
 
 
 def daily_movements(spark: SparkSession, base_dir: str, run: DailyRun = SNAPSHOT_RUN) -> DataFrame:
-    """The floor manager's daily list."""
+    """The floor manager's daily list, also registered as the SQL view ``daily_movements``."""
     s = Salon(spark, base_dir)
-    return movements.daily_movements(s.brides, s.rentals, s.appointments, run.today, run.overdue_min_days)
+    listing = movements.daily_movements(s.brides, s.rentals, s.appointments, run.today, run.overdue_min_days)
+    listing.createOrReplaceTempView("daily_movements")
+    return listing
 
 
 def daily_movements_backfill(

@@ -129,3 +129,15 @@ def test_merge_is_idempotent(spark):
     twice = merge_assigned(once, assigned)
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
     assert once.count() == s.alterations.count() + assigned.count()
+
+
+def test_workload_after_assignment_adds_up(spark):
+    from atelier.plans.routing import workload_after_assignment
+    from atelier.sources.tables import Salon
+
+    s = Salon(spark, data_dir("odd"))
+    assigned = assign_alterations(s.alteration_requests, s.alterations, s.seamstresses)
+    report = workload_after_assignment(s.seamstresses, s.alterations, assigned).collect()
+    assert sum(r.added for r in report) == assigned.where("seamstress_id IS NOT NULL").count()
+    assert all(r.after == r.before + r.added for r in report)
+    assert len(report) == s.seamstresses.count()

@@ -70,3 +70,17 @@ def test_backfill_computes_only_missing_days(spark, scratch):
         s.brides, s.rentals, s.appointments, [dt.date(2026, 6, d) for d in range(1, 9)]
     )
     assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_snapshot_round_trip_is_exact(spark, scratch):
+    import datetime as dt
+
+    from atelier.plans.calendar import refresh_appointment_calendar
+    from atelier.sources.schemas import APPOINTMENTS
+
+    s = Salon(spark, data_dir("odd"))
+    refreshed = refresh_appointment_calendar(s.appointments, dt.datetime(2026, 6, 16, 10))
+    path = os.path.join(scratch, f"calendar-{uuid.uuid4().hex}")
+    stored = save_snapshot(refreshed, path, APPOINTMENTS)
+    assert stored.schema == APPOINTMENTS
+    assert sorted(map(tuple, stored.collect()), key=str) == sorted(map(tuple, refreshed.collect()), key=str)

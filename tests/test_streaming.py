@@ -68,3 +68,37 @@ def test_counts_and_late_alerts_over_batches(spark, scratch):
         spark, feed, os.path.join(root, "late"), os.path.join(root, "c2"), max_files_per_batch=1
     )
     assert _rows(late) == _rows(routing.late_requests(s.alteration_requests))
+
+
+def test_booking_revenue_and_floor_streams_equal_batch_jobs(spark, scratch):
+    import datetime as dt
+
+    from atelier.plans import booking, movements, revenue
+    from atelier.streaming import booking as booking_stream
+    from atelier.streaming import movements as movements_stream
+    from atelier.streaming import revenue as revenue_stream
+
+    folder = data_dir("odd")
+    s = Salon(spark, folder)
+    as_of = dt.datetime(2026, 6, 16, 10)
+    root = os.path.join(scratch, f"stream-{uuid.uuid4().hex}")
+
+    brides_feed = os.path.join(root, "brides")
+    _deliver(brides_feed, _feed_parts(table_path(folder, "brides"), 2, "registered_at"))
+    booked = booking_stream.stream_pickup_booking(
+        spark, brides_feed, s.appointments, as_of, os.path.join(root, "b"), os.path.join(root, "cb"), max_files_per_batch=1
+    )
+    expected, _ = booking.book_all_pickups(s.brides, s.appointments, as_of)
+    assert _rows(booked) == _rows(expected)
+
+    rentals_feed = os.path.join(root, "rentals")
+    _deliver(rentals_feed, _feed_parts(table_path(folder, "rentals"), 3, "booked_at"))
+    totals = revenue_stream.stream_rental_revenue(
+        spark, rentals_feed, s.dresses, s.brides, os.path.join(root, "r"), os.path.join(root, "cr"), max_files_per_batch=1
+    )
+    assert _rows(totals) == _rows(revenue.revenue_by_year_month(s.rentals, s.dresses, s.brides))
+    listing = movements_stream.stream_daily_movements(
+        spark, rentals_feed, s.brides, s.appointments, as_of, os.path.join(root, "m"), os.path.join(root, "cm"),
+        max_files_per_batch=1,
+    )
+    assert _rows(listing) == _rows(movements.daily_movements(s.brides, s.rentals, s.appointments, as_of.date()))
