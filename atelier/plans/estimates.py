@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from atelier.functions.rules import JOB_TYPES
 from atelier.plans.common import brides_with_event, distinct_rentals
 from atelier.plans.routing import skilled_workload
+from atelier.sources.workspace import materialize
 
 # Relative standard deviation of the distinct-count sketch (about 1%).
 DISTINCT_RSD = 0.01
@@ -71,11 +72,13 @@ def approx_top_rented_dresses(rentals: DataFrame, min_share: float = 0.005) -> D
     """Dresses holding at least ``min_share`` of all bookings, with their booking counts.
 
     The per-dress count is a partially aggregated group-by, so each task ships
-    at most one row per dress; the threshold needs the total, one scalar read
-    on the driver. Counts are exact, which is within any allowed error.
+    at most one row per dress. It is checkpointed once: the threshold needs the
+    total (one scalar read on the Spark driver) and the filter reads the counts
+    again, so the bookings are scanned a single time. Counts are exact, which
+    is within any allowed error.
     """
     pairs = rentals.select("dress_id", "rental_id").distinct()
-    per_dress = pairs.groupBy("dress_id").agg(F.count(F.lit(1)).alias("rentals_est"))
+    per_dress = materialize(pairs.groupBy("dress_id").agg(F.count(F.lit(1)).alias("rentals_est")))
     total = per_dress.agg(F.sum("rentals_est")).first()[0] or 0
     return per_dress.where(F.col("rentals_est") >= F.lit(min_share * total))
 

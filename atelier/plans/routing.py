@@ -197,21 +197,22 @@ def late_requests(requests: DataFrame, hours: int = 48) -> DataFrame:
     )
 
 
-# DuckDB statements computing the same results.
-_RULE_SQL = """CASE
+# DuckDB statements computing the same results. RULE_SQL is the classification
+# rule as a DuckDB expression over ``description``.
+RULE_SQL = """CASE
   WHEN contains(substring(description, 1, 100), 'תוספת') OR contains(substring(description, 1, 100), 'רוכסן') THEN 'Complex'
   WHEN contains(substring(description, 1, 100), 'הצרה') THEN 'Standard'
   WHEN starts_with(substring(description, 1, 100), 'מכפלת') THEN 'Simple' END"""
 
 CLASSIFY_ALTERATION_REQUESTS_SQL = f"""
-SELECT DISTINCT fix_id, bride_id, dress_id, description, logged_at, {_RULE_SQL} AS fix_type
+SELECT DISTINCT fix_id, bride_id, dress_id, description, logged_at, {RULE_SQL} AS fix_type
 FROM alteration_requests
 """
 
 REJECTED_ALTERATION_REQUESTS_SQL = f"""
 SELECT DISTINCT fix_id, description,
   CASE WHEN description IS NULL THEN 'missing_description' ELSE 'no_keyword' END AS reason
-FROM alteration_requests WHERE ({_RULE_SQL}) IS NULL
+FROM alteration_requests WHERE ({RULE_SQL}) IS NULL
 """
 
 SEAMSTRESS_WORKLOAD_SQL = """
@@ -236,8 +237,8 @@ FROM w WHERE skill IN ('Simple', 'Standard', 'Complex') GROUP BY skill
 """
 
 ALTERATION_TYPE_AUDIT_SQL = f"""
-SELECT fix_id, fix_type AS stored_type, {_RULE_SQL} AS rule_type, seamstress_id
-FROM alterations WHERE fix_type IS DISTINCT FROM ({_RULE_SQL})
+SELECT fix_id, fix_type AS stored_type, {RULE_SQL} AS rule_type, seamstress_id
+FROM alterations WHERE fix_type IS DISTINCT FROM ({RULE_SQL})
 """
 
 LATE_ALTERATION_REQUESTS_SQL = """

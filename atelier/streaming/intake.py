@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from atelier.functions.rules import classify_description
-from atelier.plans.routing import ASSIGNED_COLUMNS, assign_requests, job_counts, rejected_requests
+from atelier.plans.routing import ASSIGNED_COLUMNS, RULE_SQL, assign_requests, job_counts, rejected_requests
 from atelier.sources.schemas import ALTERATION_REQUESTS
 from atelier.streaming.feeds import latest_batch, read_batch, read_batches, read_feed, run_until_caught_up, write_batch
 
@@ -172,11 +172,8 @@ def stream_late_requests(
 
 
 # DuckDB statement for the counts once the whole feed has been read.
-INTAKE_DAILY_COUNTS_SQL = """
-SELECT CAST(logged_at AS DATE) AS logged_day, coalesce(CASE
-  WHEN contains(substring(description, 1, 100), 'תוספת') OR contains(substring(description, 1, 100), 'רוכסן') THEN 'Complex'
-  WHEN contains(substring(description, 1, 100), 'הצרה') THEN 'Standard'
-  WHEN starts_with(substring(description, 1, 100), 'מכפלת') THEN 'Simple' END, 'rejected') AS fix_type,
+INTAKE_DAILY_COUNTS_SQL = f"""
+SELECT CAST(logged_at AS DATE) AS logged_day, coalesce({RULE_SQL}, 'rejected') AS fix_type,
   count(DISTINCT fix_id) AS requests
 FROM alteration_requests GROUP BY 1, 2
 """
