@@ -73,7 +73,8 @@ def top_dresses_by_revenue(rentals: DataFrame, dresses: DataFrame, top: int = 10
     """The ``top`` dresses by rental revenue: ``rank, dress_id, dress_name, rentals, revenue``.
 
     Rentals per dress are counted with a partial aggregate; the ordering keeps
-    only ``top`` rows per task before merging (no global sort).
+    only ``top`` rows per task before merging (no global sort), and ranks are
+    numbered after that cut, so the one unpartitioned window sees ``top`` rows.
     """
     counts = (
         rentals.select("dress_id", "rental_id")
