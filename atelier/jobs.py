@@ -19,7 +19,7 @@ from atelier.plans.settings import SNAPSHOT_RUN, DailyRun
 from atelier.sources import ingest, inventory
 from atelier.sources.schemas import ALTERATIONS, APPOINTMENTS
 from atelier.sources.snapshots import save_snapshot as _save
-from atelier.sources.tables import Salon
+from atelier.sources.tables import Salon, feed_location
 from atelier.sources.workspace import fresh_location
 from atelier.streaming import booking as booking_stream
 from atelier.streaming import intake, movements as movements_stream
@@ -456,38 +456,39 @@ def stream_assign_alterations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Assign the intake feed as it arrives; returns every assignment once the feed is read."""
     s = Salon(spark, base_dir)
     out, ckpt = _stream_dirs(spark, "assign-stream")
-    return intake.stream_assign_alterations(
-        spark, base_dir, s.alterations, s.seamstresses, out, ckpt, glob="alteration_requests.parquet"
-    )
+    feed, glob = feed_location(spark, base_dir, "alteration_requests")
+    return intake.stream_assign_alterations(spark, feed, s.alterations, s.seamstresses, out, ckpt, glob=glob)
 
 
 def stream_intake_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requests per logged day and type, from the intake feed."""
     out, ckpt = _stream_dirs(spark, "intake-counts")
-    return intake.stream_intake_daily_counts(spark, base_dir, out, ckpt, glob="alteration_requests.parquet")
+    feed, glob = feed_location(spark, base_dir, "alteration_requests")
+    return intake.stream_intake_daily_counts(spark, feed, out, ckpt, glob=glob)
 
 
 def stream_late_requests(spark: SparkSession, base_dir: str, run: DailyRun = SNAPSHOT_RUN) -> DataFrame:
     """Alerts for late requests, appended as the feed arrives."""
     out, ckpt = _stream_dirs(spark, "late-requests")
-    return intake.stream_late_requests(
-        spark, base_dir, out, ckpt, glob="alteration_requests.parquet", hours=run.late_after_hours
-    )
+    feed, glob = feed_location(spark, base_dir, "alteration_requests")
+    return intake.stream_late_requests(spark, feed, out, ckpt, glob=glob, hours=run.late_after_hours)
 
 
 def stream_rental_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue per wedding month, kept current from the rentals feed."""
     s = Salon(spark, base_dir)
     out, ckpt = _stream_dirs(spark, "rental-revenue")
-    return revenue_stream.stream_rental_revenue(spark, base_dir, s.dresses, s.brides, out, ckpt, glob="rentals.parquet")
+    feed, glob = feed_location(spark, base_dir, "rentals")
+    return revenue_stream.stream_rental_revenue(spark, feed, s.dresses, s.brides, out, ckpt, glob=glob)
 
 
 def stream_pickup_booking(spark: SparkSession, base_dir: str, run: DailyRun = SNAPSHOT_RUN) -> DataFrame:
     """Pickups booked as brides register."""
     s = Salon(spark, base_dir)
     out, ckpt = _stream_dirs(spark, "pickup-stream")
+    feed, glob = feed_location(spark, base_dir, "brides")
     return booking_stream.stream_pickup_booking(
-        spark, base_dir, s.appointments, run.as_of, out, ckpt, glob="brides.parquet", lead_days=run.lead_days
+        spark, feed, s.appointments, run.as_of, out, ckpt, glob=glob, lead_days=run.lead_days
     )
 
 
@@ -495,6 +496,5 @@ def stream_daily_movements(spark: SparkSession, base_dir: str, run: DailyRun = S
     """The floor list kept live from the rentals feed."""
     s = Salon(spark, base_dir)
     out, ckpt = _stream_dirs(spark, "movements-stream")
-    return movements_stream.stream_daily_movements(
-        spark, base_dir, s.brides, s.appointments, run.as_of, out, ckpt, glob="rentals.parquet"
-    )
+    feed, glob = feed_location(spark, base_dir, "rentals")
+    return movements_stream.stream_daily_movements(spark, feed, s.brides, s.appointments, run.as_of, out, ckpt, glob=glob)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cached_property
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -54,6 +55,25 @@ def read_table(
     return spark.read.schema(declared).parquet(path)
 
 
+def _local_path(path: str) -> str:
+    parsed = urlparse(path)
+    return f"{parsed.netloc}{parsed.path}".rstrip("/") if parsed.scheme in ("", "file") else path.rstrip("/")
+
+
+def feed_location(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str]:
+    """``(folder, glob)`` for streaming table ``name``, stored as one file or as a folder of parts.
+
+    A stream reads a folder; a table stored as a single file is streamed from
+    ``base_dir`` with a glob naming that file, a table stored as a folder from
+    the folder itself. The answer comes from Spark's file listing.
+    """
+    path = table_path(base_dir, name)
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and _local_path(files[0]) == _local_path(path):
+        return base_dir, f"{name}.parquet"
+    return path, "*.parquet"
+
+
 class Salon:
     """The seven salon tables under one folder, each opened once on first use."""
 
