@@ -141,3 +141,12 @@ def test_workload_after_assignment_adds_up(spark):
     assert sum(r.added for r in report) == assigned.where("seamstress_id IS NOT NULL").count()
     assert all(r.after == r.before + r.added for r in report)
     assert len(report) == s.seamstresses.count()
+
+
+def test_repartitioning_changes_nothing(spark):
+    from atelier.sources.tables import Salon
+
+    s = Salon(spark, data_dir("odd"))
+    first = assign_alterations(s.alteration_requests, s.alterations, s.seamstresses)
+    shuffled = assign_alterations(s.alteration_requests.repartition(7), s.alterations.repartition(5), s.seamstresses)
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, shuffled.collect()))

@@ -163,3 +163,14 @@ def test_matches_one_at_a_time_booking(spark, slots, brides):
     assert got == brute_force(appts, people, today)
     keys = [(r.studio_id, r.turn_date, r.turn_minute) for r in calendar.collect()]
     assert len(keys) == len(set(keys))
+
+
+def test_repartitioning_changes_nothing(spark):
+    from atelier.sources.tables import Salon
+    from tests.conftest import data_dir
+
+    s = Salon(spark, data_dir("odd"))
+    as_of = dt.datetime(2026, 6, 16, 10)
+    first, _ = booking.book_all_pickups(s.brides, s.appointments, as_of)
+    shuffled, _ = booking.book_all_pickups(s.brides.repartition(7), s.appointments.repartition(3), as_of)
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, shuffled.collect()))

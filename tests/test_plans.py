@@ -45,3 +45,24 @@ def test_price_band_reaches_the_scan(spark):
 def test_purge_reaches_the_scan(spark):
     plan = _plan(jobs.purge_old_appointments(spark, data_dir("sf0.001")))
     assert "GreaterThanOrEqual(turn_date,2026-06-10)" in plan
+
+
+def _unpartitioned_windows(df) -> list[str]:
+    import re
+
+    found = []
+    for line in df._jdf.queryExecution().optimizedPlan().toString().splitlines():
+        m = re.search(r"windowspecdefinition\(([^,()]+)", line)
+        if m and any(t in m.group(1) for t in (" ASC", " DESC", "specifiedwindowframe")):
+            found.append(line.strip())
+    return found
+
+
+@pytest.mark.parametrize("job", PLAN_JOBS, ids=lambda j: j.__name__)
+def test_windows_are_partitioned(spark, job):
+    assert _unpartitioned_windows(job(spark, data_dir("sf0.001"))) == []
+
+
+def test_only_the_top_list_numbers_without_partition(spark):
+    # The top list numbers its rows after cutting to 100, so the window sees at most 100 rows.
+    assert len(_unpartitioned_windows(jobs.top_dresses_by_revenue(spark, data_dir("sf0.001")))) == 1
