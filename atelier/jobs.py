@@ -234,9 +234,11 @@ def assign_alterations(
     """
     s = Salon(spark, base_dir)
     target = out or fresh_location(spark, "assignment")
-    assigned = routing.assign_alterations(s.alteration_requests, s.alterations, s.seamstresses, on_invalid=on_invalid)
+    assigned, rejected = routing.assign_batch(
+        s.alteration_requests, s.seamstresses, routing.history_loads(s.alterations), on_invalid=on_invalid
+    )
     stored = _save(assigned, f"{target}/assigned")
-    routing.rejected_requests(s.alteration_requests).write.parquet(f"{target}/rejected")
+    rejected.write.mode("errorifexists").parquet(f"{target}/rejected")
     _save(routing.merge_assigned(s.alterations, stored), f"{target}/alterations", ALTERATIONS)
     return stored
 

@@ -78,26 +78,31 @@ def least_loaded_seamstress(seamstresses: DataFrame, alterations: DataFrame) ->
     )
 
 
-def assign_requests(
+def assign_batch(
     requests: DataFrame,
     seamstresses: DataFrame,
     loads: DataFrame,
     *,
     on_invalid: str = "skip",
-) -> DataFrame:
-    """Classify ``requests`` and assign them in ``fix_id`` order against ``loads``.
-
-    ``loads`` holds ``seamstress_id, workload`` for the seamstresses' current
-    jobs (missing ones count 0). With ``on_invalid="fail"`` the batch raises
-    :class:`RejectedRequests` before anything is written if any request is
-    rejected; with ``"skip"`` rejected requests are left out here.
+) -> tuple[DataFrame, DataFrame]:
+    """Classify ``requests`` once and return ``(assigned, rejected)``.
+
+    Assignment runs in ``fix_id`` order against ``loads`` (``seamstress_id,
+    workload`` for the seamstresses' current jobs; missing ones count 0).
+    ``rejected`` holds ``fix_id, description, reason``. With
+    ``on_invalid="fail"`` the batch raises :class:`RejectedRequests` before
+    anything is written if any request is rejected; with ``"skip"`` rejected
+    requests are only reported.
     """
     if on_invalid not in ("skip", "fail"):
         raise ValueError("on_invalid must be 'skip' or 'fail'")
     # The batch and the loads are each read by several steps: compute them once.
     classified = materialize(classify_requests(requests))
+    rejected = classified.where(F.col("fix_type").isNull()).select(
+        "fix_id", "description", rejection_reason(F.col("description")).alias("reason")
+    )
     if on_invalid == "fail":
-        bad = classified.where(F.col("fix_type").isNull()).select("fix_id").limit(1).collect()
+        bad = rejected.select("fix_id").limit(1).collect()
         if bad:
             raise RejectedRequests(f"request {bad[0]['fix_id']} matches no classification rule")
     workers = materialize(
@@ -118,15 +123,30 @@ def assign_requests(
         worker_id="seamstress_id",
         load="workload",
     )
-    return assigned.select(*ASSIGNED_COLUMNS)
+    return assigned.select(*ASSIGNED_COLUMNS), rejected
+
+
+def assign_requests(
+    requests: DataFrame,
+    seamstresses: DataFrame,
+    loads: DataFrame,
+    *,
+    on_invalid: str = "skip",
+) -> DataFrame:
+    """The assigned requests of :func:`assign_batch`."""
+    return assign_batch(requests, seamstresses, loads, on_invalid=on_invalid)[0]
+
+
+def history_loads(alterations: DataFrame) -> DataFrame:
+    """``seamstress_id, workload`` from the alterations history."""
+    return job_counts(alterations).withColumnRenamed("jobs", "workload")
 
 
 def assign_alterations(
     requests: DataFrame, alterations: DataFrame, seamstresses: DataFrame, *, on_invalid: str = "skip"
 ) -> DataFrame:
     """The batch assignment against the seamstresses' full alteration history."""
-    loads = job_counts(alterations).withColumnRenamed("jobs", "workload")
-    return assign_requests(requests, seamstresses, loads, on_invalid=on_invalid)
+    return assign_requests(requests, seamstresses, history_loads(alterations), on_invalid=on_invalid)
 
 
 def workload_after_assignment(seamstresses: DataFrame, alterations: DataFrame, assigned: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from atelier.functions.rules import classify_description
-from atelier.plans.routing import ASSIGNED_COLUMNS, RULE_SQL, assign_requests, job_counts, rejected_requests
+from atelier.plans.routing import ASSIGNED_COLUMNS, RULE_SQL, assign_batch, history_loads
 from atelier.sources.schemas import ALTERATION_REQUESTS
 from atelier.streaming.feeds import latest_batch, read_batch, read_batches, read_feed, run_until_caught_up, write_batch
 
@@ -32,15 +32,15 @@ COUNTS_SCHEMA = T.StructType(
 )
 
 
-def _assign_each_batch(out: str, seamstresses: DataFrame, history_loads: DataFrame):
+def _assign_each_batch(out: str, seamstresses: DataFrame, initial_loads: DataFrame):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        requests = batch.persist()
         loads = read_batch(spark, f"{out}/loads", batch_id - 1, LOADS_SCHEMA) if batch_id > 0 else None
-        loads = history_loads if loads is None else loads
+        loads = initial_loads if loads is None else loads
         assigned_out, rejected_out = f"{out}/assigned", f"{out}/rejected"
-        write_batch(assign_requests(requests, seamstresses, loads), assigned_out, batch_id)
-        write_batch(rejected_requests(requests), rejected_out, batch_id)
+        assigned, rejected = assign_batch(batch, seamstresses, loads)
+        write_batch(assigned, assigned_out, batch_id)
+        write_batch(rejected, rejected_out, batch_id)
         added = (
             read_batch(spark, assigned_out, batch_id, ASSIGNED_SCHEMA)
             .where(F.col("seamstress_id").isNotNull())
@@ -55,7 +55,6 @@ def _assign_each_batch(out: str, seamstresses: DataFrame, history_loads: DataFra
         )
         # Loads go last: they are what the next batch starts from.
         write_batch(carried, f"{out}/loads", batch_id)
-        requests.unpersist()
 
     return run
 
@@ -83,7 +82,7 @@ def stream_assign_alterations(
     """
     feed = read_feed(spark, feed_folder, ALTERATION_REQUESTS, glob=glob, max_files_per_batch=max_files_per_batch)
     requests = feed.dropDuplicates(["fix_id"])
-    history = job_counts(alterations).withColumnRenamed("jobs", "workload")
+    history = history_loads(alterations)
     writer = (
         requests.writeStream.foreachBatch(_assign_each_batch(out, seamstresses, history))
         .option("checkpointLocation", checkpoint)
