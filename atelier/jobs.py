@@ -11,7 +11,6 @@ run to a location of its own, and return what they wrote as read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from atelier.functions.sql import register_sql_functions as _register
 from atelier.plans import booking, calendar, catalog, estimates, movements, quality, revenue, routing
