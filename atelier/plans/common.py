@@ -9,7 +9,11 @@ from atelier.operators.sequencing import dedupe_copies
 
 
 def distinct_rentals(rentals: DataFrame) -> DataFrame:
-    """One row per booking: repeated rows of a rental are identical copies."""
+    """One row per booking: repeated rows of a rental are identical copies.
+
+    Project the needed columns (with ``rental_id``) first: the copies stay
+    identical, and the scan reads only those columns.
+    """
     return dedupe_copies(rentals, "rental_id")
 
 

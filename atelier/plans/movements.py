@@ -27,7 +27,11 @@ def pickups_due(brides: DataFrame, rentals: DataFrame, appointments: DataFrame,
     slots = appointments.where(
         (F.col("turn_date") == F.lit(today)) & (F.col("turn_type") == PICKUP) & F.col("bride_id").isNotNull()
     ).select("bride_id")
-    waiting = distinct_rentals(rentals).where(F.col("taken_on").isNull()).select("bride_id", "dress_id", "paid")
+    waiting = (
+        distinct_rentals(rentals.select("rental_id", "bride_id", "dress_id", "paid", "taken_on"))
+        .where(F.col("taken_on").isNull())
+        .select("bride_id", "dress_id", "paid")
+    )
     return (
         waiting.join(slots, "bride_id")
         .join(brides.select("bride_id", "bride_name", "bride_phone"), "bride_id")
@@ -40,7 +44,7 @@ def overdue_returns(brides: DataFrame, rentals: DataFrame, today: dt.date, min_d
     last_event = today - dt.timedelta(days=min_days)
     past = brides_with_event(brides, "bride_name", "bride_phone").where(F.col("event_date") <= F.lit(last_event))
     return (
-        distinct_rentals(rentals)
+        distinct_rentals(rentals.select("rental_id", "bride_id", "dress_id", "paid", "returned_on"))
         .where(F.col("returned_on").isNull())
         .select("bride_id", "dress_id", "paid")
         .join(past, "bride_id")
@@ -83,7 +87,7 @@ def movements_over_days(
         & (F.col("turn_type") == PICKUP)
         & F.col("bride_id").isNotNull()
     ).select("bride_id", F.col("turn_date").alias("day"))
-    rows = distinct_rentals(rentals)
+    rows = distinct_rentals(rentals.select("rental_id", "bride_id", "dress_id", "paid", "taken_on", "returned_on"))
     pickups = (
         rows.where(F.col("taken_on").isNull())
         .select("bride_id", "dress_id", "paid")
@@ -168,7 +172,7 @@ def overdue_unpaid_rentals(brides: DataFrame, rentals: DataFrame, today: dt.date
     last_event = today - dt.timedelta(days=min_days)
     past = brides_with_event(brides, "bride_phone").where(F.col("event_date") <= F.lit(last_event))
     return (
-        distinct_rentals(rentals)
+        distinct_rentals(rentals.select("rental_id", "bride_id", "dress_id", "paid", "returned_on"))
         .where(F.col("returned_on").isNull() & ~F.coalesce(F.col("paid"), F.lit(False)))
         .select("rental_id", "bride_id", "dress_id", "paid")
         .join(past, "bride_id")
@@ -186,7 +190,7 @@ def overdue_unpaid_rentals(brides: DataFrame, rentals: DataFrame, today: dt.date
 
 def rental_status(brides: DataFrame, rentals: DataFrame, today: dt.date) -> DataFrame:
     """Every rental's state: inconsistent, returned, overdue, out or waiting."""
-    rows = distinct_rentals(rentals).select("rental_id", "bride_id", "dress_id", "taken_on", "returned_on")
+    rows = distinct_rentals(rentals.select("rental_id", "bride_id", "dress_id", "taken_on", "returned_on"))
     dated = left_join_nullable(rows, brides.select("bride_id", "event_date"), "bride_id")
     taken, returned, event = F.col("taken_on"), F.col("returned_on"), F.col("event_date")
     status = (
@@ -202,7 +206,7 @@ def rental_status(brides: DataFrame, rentals: DataFrame, today: dt.date) -> Data
 def return_lateness(brides: DataFrame, rentals: DataFrame, window_days: int = 7) -> DataFrame:
     """Per wedding year and month: returns, mean and worst days after the wedding, late returns."""
     back = (
-        distinct_rentals(rentals)
+        distinct_rentals(rentals.select("rental_id", "bride_id", "taken_on", "returned_on"))
         .where(F.col("returned_on").isNotNull() & F.col("taken_on").isNotNull() & (F.col("returned_on") >= F.col("taken_on")))
         .select("bride_id", "returned_on")
         .join(brides_with_event(brides), "bride_id")

@@ -66,3 +66,13 @@ def test_windows_are_partitioned(spark, job):
 def test_only_the_top_list_numbers_without_partition(spark):
     # The top list numbers its rows after cutting to 100, so the window sees at most 100 rows.
     assert len(_unpartitioned_windows(jobs.top_dresses_by_revenue(spark, data_dir("sf0.001")))) == 1
+
+
+def test_daily_list_filters_reach_the_scans(spark):
+    plan = _plan(jobs.pickups_due(spark, data_dir("sf0.001")))
+    assert "EqualTo(turn_date,2026-06-16)" in plan and "EqualTo(turn_type,Pic" in plan
+    assert "ReadSchema: struct<rental_id:bigint,bride_id:bigint,dress_id:bigint,paid:boolean,taken_on:date>" in plan
+    plan = _plan(jobs.overdue_returns(spark, data_dir("sf0.001")))
+    assert "LessThanOrEqual(event_date,2026-06-15)" in plan
+    plan = _plan(jobs.dresses_in_buffer(spark, data_dir("sf0.001")))
+    assert "GreaterThanOrEqual(event_date,2026-07-01)" in plan
