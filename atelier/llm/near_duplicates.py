@@ -27,9 +27,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from atelier.llm.bitmaps import bitmap, cells_for, holds
 from atelier.llm.components import connected_components
 from atelier.llm.storage import stored
 from atelier.llm.words import FIRST, SECOND, Words, scramble
@@ -91,16 +93,26 @@ def _signatures(size: int):
     return run
 
 
-def _sets(size: int):
+def _sets(size: int, members: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = members.value
         for batch in batches:
-            hashes = [shingles(text, size).tobytes() for text in batch.column("text").cast(pa.binary()).to_pylist()]
-            kept = [batch.column(name) for name in ("class_id", "family", "blocks", "block")]
-            yield pa.RecordBatch.from_arrays([*kept, pa.array(hashes, pa.binary())], ["class_id", "family", "blocks", "block", "hashes"])
+            chosen = batch.filter(pa.array(holds(bits, batch.column("cell").to_numpy())))
+            hashes = [shingles(text, size).tobytes() for text in chosen.column("text").cast(pa.binary()).to_pylist()]
+            yield pa.RecordBatch.from_arrays([chosen.column("doc_id"), pa.array(hashes, pa.binary())], ["class_id", "hashes"])
 
     return run
 
 
+def _sets_of(texts: DataFrame, members: DataFrame, size: int) -> DataFrame:
+    """``members(class_id, ...)`` with their full sets. Only texts that a bitmap of the members lets pass are moved."""
+    cells = cells_for(members.count())
+    members_bitmap = bitmap(members.select(F.pmod(F.xxhash64("class_id"), F.lit(cells)).alias("cell")), cells)
+    known = texts.sparkSession.sparkContext.broadcast(members_bitmap)
+    located = texts.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(cells)).alias("cell"))
+    return located.mapInArrow(_sets(size, known), "class_id long, hashes binary").join(members, "class_id")
+
+
 def _linked(sets: list[np.ndarray], similarity_percent: int) -> np.ndarray:
     """Which pairs of sets are similar enough, as a boolean matrix."""
     sizes = np.array([len(s) for s in sets])
@@ -187,11 +199,7 @@ def near_duplicates(documents: DataFrame, *, shingle_words: int = 5, similarity_
     families = stored(families.join(classes.select("class_id", "n_shingles"), "class_id"))
     blocks = F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES))
     members = families.join(families.groupBy("family").agg(blocks.alias("blocks")), "family").withColumn("block", F.pmod(F.xxhash64("class_id"), "blocks"))
-    sets = (
-        members.join(texts.withColumnRenamed("doc_id", "class_id"), "class_id")
-        .select("class_id", "family", "blocks", "block", "text")
-        .mapInArrow(_sets(shingle_words), "class_id long, family long, blocks long, block long, hashes binary")
-    )
+    sets = _sets_of(texts, members, shingle_words)
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     links = (
         sets.select("class_id", "family", "hashes", "block", other.alias("other"))

@@ -23,11 +23,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from atelier.llm.bitmaps import bitmap, cells_for, holds
 from atelier.llm.words import FIRST, SECOND, Words, scramble
 
-BITMAP = 4096  # bytes in one part of the merged sketch, as Spark's bitmap functions make them
-LEAST_CELLS, MOST_CELLS = 1 << 20, 1 << 30
-
 
 def _anchors(words: Words, window: int, prefix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each window of the text, its anchor's position, and the hashes of all runs of an anchor's length."""
@@ -52,28 +50,16 @@ def _cells(window: int, cells: int):
     return run
 
 
-def repeated_cells(texts: DataFrame, window: int) -> np.ndarray:
-    """The merged sketch as a bitmap: which cells were hit at least twice.
+def repeated_cells(texts: DataFrame, window: int) -> tuple[int, np.ndarray]:
+    """The number of cells, and a bitmap of those that anchors hit at least twice.
 
-    It has about eight cells for each anchor, so few windows pass by accident,
-    and at most ``MOST_CELLS`` (128 MB). Beyond that, more windows pass to the
-    exact grouping, and none is lost.
+    A text has about one anchor for each 60 bytes. Once the bitmap can't grow any
+    more, more windows pass to the exact grouping, and none is lost.
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    cells = min(MOST_CELLS, max(LEAST_CELLS, 1 << int(size // 8).bit_length()))
-    hits = texts.mapInArrow(_cells(window, cells), "cell long, hits int").groupBy("cell").agg(F.sum("hits").alias("hits")).where("hits > 1")
-    parts = hits.groupBy(F.bitmap_bucket_number("cell").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bits"))
-    merged = np.zeros((cells // (8 * BITMAP) + 2, BITMAP), np.uint8)
-    for row in parts.toLocalIterator():
-        merged[row["part"]] = np.frombuffer(row["bits"], np.uint8)
-    return merged.reshape(-1)
-
-
-def _hit(bitmap: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    """Whether the bitmap holds each cell; Spark's parts are numbered from 1 and start at cell 1."""
-    part, bit = np.divmod(cells - 1, 8 * BITMAP)
-    part, bit = np.where(cells > 0, part + 1, 0), np.where(cells > 0, bit, 0)
-    return (bitmap[part * BITMAP + (bit >> 3)] >> (bit & 7).astype(np.uint8)) & 1 > 0
+    cells = cells_for(size // 60)
+    hits = texts.mapInArrow(_cells(window, cells), "cell long, hits int").groupBy("cell").agg(F.sum("hits").alias("hits"))
+    return cells, bitmap(hits.where("hits > 1").select("cell"), cells)
 
 
 def _spans(documents: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -86,10 +72,9 @@ def _spans(documents: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.n
     return documents[first], starts[first], starts[last] + window - starts[first]
 
 
-def _windows(window: int, bitmap: Broadcast):
+def _windows(window: int, cells: int, repeated: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = bitmap.value
-        cells = 8 * (len(bits) - 2 * BITMAP)
+        bits = repeated.value
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             first, second, places, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], []
@@ -98,7 +83,7 @@ def _windows(window: int, bitmap: Broadcast):
                 if len(words) >= window:
                     prefix = FIRST.prefix(words)
                     anchors, runs = _anchors(words, window, prefix)
-                    own = np.flatnonzero(_hit(bits, (runs & np.uint64(cells - 1)).astype(np.int64))[anchors])
+                    own = np.flatnonzero(holds(bits, (runs & np.uint64(cells - 1)).astype(np.int64))[anchors])
                     if len(own):
                         first.append(FIRST.runs(words, window, own, prefix))
                         second.append(SECOND.runs(words, window, own))
@@ -157,8 +142,8 @@ def remove_repeated_passages(documents: DataFrame, *, window: int = 50) -> DataF
     words; texts shorter than a window lose none. An empty table gives an empty result.
     """
     texts = documents.selectExpr("doc_id", "string(text) AS text")
-    bitmap = texts.sparkSession.sparkContext.broadcast(repeated_cells(texts, window))
-    found = texts.mapInArrow(_windows(window, bitmap), "first long, second int, times int, doc_id long, span long")
+    cells, repeated = repeated_cells(texts, window)
+    found = texts.mapInArrow(_windows(window, cells, texts.sparkSession.sparkContext.broadcast(repeated)), "first long, second int, times int, doc_id long, span long")
     total = F.sum("times").over(Window.partitionBy("first", "second"))
     covered = found.withColumn("total", total).where("total > 1").groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
     return texts.join(covered, "doc_id", "left").mapInArrow(_remove, "doc_id long, n_words long, n_removed long, text string")
