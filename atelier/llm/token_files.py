@@ -100,4 +100,4 @@ def _read(folder: str):
 
 def read_token_files(files: DataFrame, folder: str) -> DataFrame:
     """Documents of the listed files: ``doc_id``, ``start`` (ids of all documents before), ``n_tokens``, ``ids``."""
-    return files.select("file", "start").repartition("file").mapInArrow(_read(folder), "doc_id long, start long, n_tokens long, ids binary")
+    return files.select("file", "start").repartition(max(1, files.count()), "file").mapInArrow(_read(folder), "doc_id long, start long, n_tokens long, ids binary")
