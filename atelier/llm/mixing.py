@@ -78,7 +78,8 @@ def _round(rated: DataFrame) -> DataFrame:
     turn = chance / F.greatest(F.col("rate") - whole, F.lit(1e-12))
     rated = rated.withColumn("whole", whole * F.col("size")).withColumn("turn", turn)
     rated = rated.withColumn("place", F.least(F.floor(F.col("turn") * (PLACES // 2)), F.lit(PLACES)).cast("int"))
-    sums = rated.groupBy("group", "target", "place").agg(F.sum("size").alias("here"), F.sum("whole").alias("whole"))
+    # Stored, so that the sums are made by place and not by group, where a large source would meet in one task.
+    sums = stored(rated.groupBy("group", "target", "place").agg(F.sum("size").alias("here"), F.sum("whole").alias("whole")))
     group, before = Window.partitionBy("group"), Window.partitionBy("group").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     missing = F.round("target").cast("long") - F.sum("whole").over(group) - F.coalesce(F.sum("here").over(before), F.lit(0))
     joined = rated.join(sums.select("group", "place", "here", missing.alias("missing")), ["group", "place"])
