@@ -90,9 +90,10 @@ def revenue_sentence(month_number: Column, revenue: Column) -> Column:
 
 
 def name_key(name: Column) -> Column:
-    """A bride's name for matching: outer blanks gone, inner runs of blanks as one, lower case."""
+    """A bride's name for matching: outer blanks gone, inner runs of blanks as one, letters case-folded."""
     stripped = F.regexp_replace(name, r"(?U)^\s+|\s+$", "")
-    return F.lower(F.regexp_replace(stripped, r"(?U)\s+", " "))
+    # Upper case first unites letters such as ß and SS; Spark drops an upper() directly inside a lower().
+    return F.lower(F.regexp_replace(F.upper(stripped), r"(?U)\s+", " "))
 
 
 def phone_key(phone: Column) -> Column:

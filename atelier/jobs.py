@@ -28,6 +28,12 @@ from atelier.streaming import revenue as revenue_stream
 # Catalog -------------------------------------------------------------------
 
 
+def dress_turnaround(spark: SparkSession, base_dir: str, run: DailyRun = SNAPSHOT_RUN) -> DataFrame:
+    """Days between a dress's return and its next pickup, per category."""
+    s = Salon(spark, base_dir)
+    return catalog.dress_turnaround(s.rentals, s.dresses, run.buffer_days)
+
+
 def filter_dresses(spark: SparkSession, base_dir: str, run: DailyRun = SNAPSHOT_RUN) -> DataFrame:
     """Dresses within the price band and in the run's search categories."""
     return catalog.filter_dresses(Salon(spark, base_dir).dresses, run.price, run.search_categories, run.band)
@@ -204,6 +210,12 @@ def least_loaded_seamstress(spark: SparkSession, base_dir: str) -> DataFrame:
     return routing.least_loaded_seamstress(s.seamstresses, s.alterations)
 
 
+def seamstress_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Open alteration jobs per seamstress."""
+    s = Salon(spark, base_dir)
+    return routing.seamstress_backlog(s.seamstresses, s.alterations, s.alteration_completions)
+
+
 def skill_load_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """How evenly work is spread within each skill."""
     s = Salon(spark, base_dir)
@@ -283,6 +295,15 @@ def refresh_appointment_calendar(
     return _save(refreshed, out or fresh_location(spark, "calendar"), APPOINTMENTS)
 
 
+def refresh_calendar_until(
+    spark: SparkSession, base_dir: str, run: DailyRun = SNAPSHOT_RUN, out: str | None = None
+) -> DataFrame:
+    """The calendar upkeep with every studio open up to ``run.calendar_until`` (without one, two months ahead)."""
+    appointments = Salon(spark, base_dir).appointments
+    refreshed = calendar.refresh_appointment_calendar(appointments, run.as_of, run.keep_days, run.calendar_until)
+    return _save(refreshed, out or fresh_location(spark, "calendar"), APPOINTMENTS)
+
+
 def save_snapshot(spark: SparkSession, base_dir: str, run: DailyRun = SNAPSHOT_RUN, out: str | None = None) -> DataFrame:
     """The refreshed calendar persisted to a fresh location and returned as read back."""
     return refresh_appointment_calendar(spark, base_dir, run, out)
@@ -329,32 +350,41 @@ def calendar_extension(spark: SparkSession, base_dir: str, run: DailyRun = SNAPS
     return booking.calendar_extension(s.brides, s.appointments, run.lead_days)
 
 
-def _book(spark: SparkSession, base_dir: str, run: DailyRun, out: str | None, single: bool) -> DataFrame:
-    s = Salon(spark, base_dir)
+BOOKING_COLUMNS = ["bride_id", "studio_id", "target_date", "turn_date", "turn_minute", "generated"]
+
+
+def _store_bookings(spark: SparkSession, s: Salon, run: DailyRun, out: str | None, booked: DataFrame) -> DataFrame:
+    """Write the bookings and the calendar that follows from them; returns the bookings as stored."""
     target = out or fresh_location(spark, "pickups")
-    if single:
-        requests = booking.latest_request(s.brides, s.appointments, run.lead_days)
-    else:
-        requests = booking.upcoming_requests(s.brides, s.appointments, run.as_of, run.lead_days)
-    booked, _ = booking.book_requests(requests, s.appointments, run.today)
-    columns = ["bride_id", "studio_id", "target_date", "turn_date", "turn_minute", "generated"]
-    # The allocation runs once; the calendar is derived from the stored bookings.
-    stored = _save(booked.select(*columns), f"{target}/bookings")
+    stored = _save(booked.select(*BOOKING_COLUMNS), f"{target}/bookings")
     start = booking.extension_start(stored, s.appointments, run.today)
     _save(booking.apply_bookings(s.appointments, stored, start), f"{target}/calendar", APPOINTMENTS)
-    return stored if single else stored.drop("generated")
+    return stored
 
 
 def book_pickup(spark: SparkSession, base_dir: str, run: DailyRun = SNAPSHOT_RUN, out: str | None = None) -> DataFrame:
     """Book the pending bride with the latest target; writes the updated calendar."""
-    return _book(spark, base_dir, run, out, single=True)
+    s = Salon(spark, base_dir)
+    request = booking.latest_request(s.brides, s.appointments, run.lead_days)
+    return _store_bookings(spark, s, run, out, booking.book_one(request, s.appointments, run.today)[0])
+
+
+def book_chosen_pickup(
+    spark: SparkSession, base_dir: str, run: DailyRun = SNAPSHOT_RUN, out: str | None = None
+) -> DataFrame:
+    """Book the bride the front desk names (``run.bride_id``); writes the updated calendar."""
+    s = Salon(spark, base_dir)
+    request = booking.chosen_request(s.brides, run.bride_id, run.lead_days)
+    return _store_bookings(spark, s, run, out, booking.book_one(request, s.appointments, run.today)[0])
 
 
 def book_all_pickups(
     spark: SparkSession, base_dir: str, run: DailyRun = SNAPSHOT_RUN, out: str | None = None
 ) -> DataFrame:
     """Book every pending bride with an upcoming wedding; writes the updated calendar."""
-    return _book(spark, base_dir, run, out, single=False)
+    s = Salon(spark, base_dir)
+    requests = booking.upcoming_requests(s.brides, s.appointments, run.as_of, run.lead_days)
+    return _store_bookings(spark, s, run, out, booking.book_requests(requests, s.appointments, run.today)[0]).drop("generated")
 
 
 def studio_pickup_capacity(spark: SparkSession, base_dir: str, run: DailyRun = SNAPSHOT_RUN) -> DataFrame:
@@ -448,54 +478,55 @@ def register_sql_functions(spark: SparkSession, base_dir: str, run: DailyRun = S
 # Streams ----------------------------------------------------------------------------
 
 
-def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
-    root = fresh_location(spark, label)
+def _stream_dirs(spark: SparkSession, label: str, folder: str | None) -> tuple[str, str]:
+    """Output and checkpoint folders: those of an earlier run in ``folder``, which then continues, or new ones."""
+    root = folder or fresh_location(spark, label)
     return f"{root}/out", f"{root}/checkpoint"
 
 
-def stream_assign_alterations(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_assign_alterations(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Assign the intake feed as it arrives; returns every assignment once the feed is read."""
     s = Salon(spark, base_dir)
-    out, ckpt = _stream_dirs(spark, "assign-stream")
+    out, ckpt = _stream_dirs(spark, "assign-stream", folder)
     feed, glob = feed_location(spark, base_dir, "alteration_requests")
     return intake.stream_assign_alterations(spark, feed, s.alterations, s.seamstresses, out, ckpt, glob=glob)
 
 
-def stream_intake_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_intake_daily_counts(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Requests per logged day and type, from the intake feed."""
-    out, ckpt = _stream_dirs(spark, "intake-counts")
+    out, ckpt = _stream_dirs(spark, "intake-counts", folder)
     feed, glob = feed_location(spark, base_dir, "alteration_requests")
     return intake.stream_intake_daily_counts(spark, feed, out, ckpt, glob=glob)
 
 
-def stream_late_requests(spark: SparkSession, base_dir: str, run: DailyRun = SNAPSHOT_RUN) -> DataFrame:
+def stream_late_requests(spark: SparkSession, base_dir: str, run: DailyRun = SNAPSHOT_RUN, folder: str | None = None) -> DataFrame:
     """Alerts for late requests, appended as the feed arrives."""
-    out, ckpt = _stream_dirs(spark, "late-requests")
+    out, ckpt = _stream_dirs(spark, "late-requests", folder)
     feed, glob = feed_location(spark, base_dir, "alteration_requests")
     return intake.stream_late_requests(spark, feed, out, ckpt, glob=glob, hours=run.late_after_hours)
 
 
-def stream_rental_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_rental_revenue(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Revenue per wedding month, kept current from the rentals feed."""
     s = Salon(spark, base_dir)
-    out, ckpt = _stream_dirs(spark, "rental-revenue")
+    out, ckpt = _stream_dirs(spark, "rental-revenue", folder)
     feed, glob = feed_location(spark, base_dir, "rentals")
     return revenue_stream.stream_rental_revenue(spark, feed, s.dresses, s.brides, out, ckpt, glob=glob)
 
 
-def stream_pickup_booking(spark: SparkSession, base_dir: str, run: DailyRun = SNAPSHOT_RUN) -> DataFrame:
+def stream_pickup_booking(spark: SparkSession, base_dir: str, run: DailyRun = SNAPSHOT_RUN, folder: str | None = None) -> DataFrame:
     """Pickups booked as brides register."""
     s = Salon(spark, base_dir)
-    out, ckpt = _stream_dirs(spark, "pickup-stream")
+    out, ckpt = _stream_dirs(spark, "pickup-stream", folder)
     feed, glob = feed_location(spark, base_dir, "brides")
     return booking_stream.stream_pickup_booking(
         spark, feed, s.appointments, run.as_of, out, ckpt, glob=glob, lead_days=run.lead_days
     )
 
 
-def stream_daily_movements(spark: SparkSession, base_dir: str, run: DailyRun = SNAPSHOT_RUN) -> DataFrame:
+def stream_daily_movements(spark: SparkSession, base_dir: str, run: DailyRun = SNAPSHOT_RUN, folder: str | None = None) -> DataFrame:
     """The floor list kept live from the rentals feed."""
     s = Salon(spark, base_dir)
-    out, ckpt = _stream_dirs(spark, "movements-stream")
+    out, ckpt = _stream_dirs(spark, "movements-stream", folder)
     feed, glob = feed_location(spark, base_dir, "rentals")
     return movements_stream.stream_daily_movements(spark, feed, s.brides, s.appointments, run.as_of, out, ckpt, glob=glob)

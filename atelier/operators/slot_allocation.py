@@ -32,8 +32,6 @@ from atelier.operators.open_days import (
 )
 from atelier.operators.sequencing import sequence_within
 
-MAX_SAFE_ID = 2**62
-
 
 def allocate_slots(
     requests: DataFrame,
@@ -157,42 +155,29 @@ def generated_days(booked: DataFrame, extend_from: DataFrame) -> DataFrame:
     )
 
 
-# New slot ids encode (studio, day, slot) below a fixed span of days after 1970,
-# so they are distinct without knowing the other new slots.
-ID_DAY_SPAN = 1 << 17
-MAX_ENCODED_STUDIO = (MAX_SAFE_ID // (ID_DAY_SPAN * SLOTS_PER_DAY)) - 1
-
-
 def fresh_id_base(existing: DataFrame) -> int:
     """The first id above every ``turn_id`` of ``existing`` (one scalar aggregate)."""
-    top = existing.agg(F.max("turn_id").alias("m")).first()["m"]
-    base = (top or 0) + 1
-    if base >= MAX_SAFE_ID:
-        raise OverflowError("existing slot ids leave no room for new ones")
-    return base
+    return max(existing.agg(F.max("turn_id").alias("m")).first()["m"] or 0, 0) + 1
 
 
 def with_fresh_turn_ids(new_slots: DataFrame, existing: DataFrame | None = None, base: int | None = None) -> DataFrame:
     """Give ``new_slots`` (``studio_id, turn_date, turn_minute`` on the slot grid) unused ids.
 
     Ids start at ``base`` (by default just above every ``turn_id`` of
-    ``existing``) and encode studio, day and slot position, so they are
-    distinct without any numbering across rows, a recomputed partition gets the
-    same ids, and slots generated later from the same base never clash with
-    earlier ones. A studio id or date outside the encodable range fails the job
-    instead of producing a clash.
+    ``existing``). Each studio gets a run of ids as long as its span of new days,
+    one behind the other, so any studio id and any date will do, and a recomputed
+    partition gets the same ids. Only one row per studio is ever sorted.
     """
     if base is None:
         base = fresh_id_base(existing)
-    day = F.unix_date("turn_date").cast("long")
+    spans = new_slots.groupBy("studio_id").agg(F.min("turn_date").alias("_first"), F.datediff(F.max("turn_date"), F.min("turn_date")).alias("_days"))
+    earlier = Window.orderBy("studio_id").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum(F.col("_days").cast("long") + 1).over(earlier), F.lit(0))
+    spans = spans.select("studio_id", "_first", before.alias("_before"))
     position = ((F.col("turn_minute") - F.lit(FIRST_MINUTE)) / F.lit(STEP_MINUTES)).cast("long")
-    encoded = (F.col("studio_id") * F.lit(ID_DAY_SPAN) + day) * F.lit(SLOTS_PER_DAY) + position
-    in_range = (
-        F.col("studio_id").between(0, MAX_ENCODED_STUDIO)
-        & day.between(0, ID_DAY_SPAN - 1)
-        & (F.lit(MAX_SAFE_ID) - F.lit(base) > encoded)
-    )
-    turn_id = F.when(in_range, F.lit(base) + encoded).otherwise(
-        F.raise_error(F.lit("slot id out of the encodable range")).cast("long")
+    day = F.col("_before") + F.datediff("turn_date", "_first")
+    return (
+        new_slots.join(spans, "studio_id")
+        .withColumn("turn_id", F.lit(base) + day * SLOTS_PER_DAY + position)
+        .drop("_first", "_before")
     )
-    return new_slots.withColumn("turn_id", turn_id)

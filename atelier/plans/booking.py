@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from atelier.functions.rules import PICKUP, as_date
-from atelier.operators.open_days import is_open_day, open_day_number, open_days_before
+from atelier.operators.open_days import FIRST_MINUTE, is_open_day, open_day_number, open_days_before
 from atelier.operators.slot_allocation import allocate_slots, generated_days
 from atelier.plans.calendar import APPOINTMENT_COLUMNS, as_new_appointments
 from atelier.sources.workspace import materialize
@@ -213,15 +213,53 @@ def book_all_pickups(
     return bookings, apply_bookings(appointments, booked, start)
 
 
+def chosen_request(brides: DataFrame, bride_id: int, lead_days: int = 7) -> DataFrame:
+    """The named bride's request, whether or not a pickup is booked already; empty without a wedding date."""
+    named = brides.where((F.col("bride_id") == bride_id) & F.col("event_date").isNotNull())
+    return named.select("studio_id", "bride_id", F.date_sub("event_date", lead_days).alias("target_date"))
+
+
+def book_one(request: DataFrame, appointments: DataFrame, as_of: dt.date) -> tuple[DataFrame, DataFrame]:
+    """Give a single request its studio's first free slot, or the first slot of a new day.
+
+    Returns ``(booked, extend_from)`` like :func:`book_requests`, without ranking
+    any other request: one filtered scan of the studio's free slots.
+    """
+    request = materialize(request)
+    start = extension_start(request, appointments, as_of)
+    slot = F.min(F.struct("turn_date", "turn_minute", "turn_id")).alias("_slot")
+    free = free_slots(appointments).join(request, "studio_id").where(F.col("turn_date") >= F.col("target_date"))
+    new_day = open_day_number(F.greatest(open_days_before(F.col("target_date")), open_days_before(F.col("extend_from"))))
+    booked = (
+        request.join(free.groupBy("bride_id").agg(slot), "bride_id", "left")
+        .join(start, "studio_id")
+        .select(
+            "studio_id",
+            "bride_id",
+            "target_date",
+            F.coalesce("_slot.turn_date", new_day).alias("turn_date"),
+            F.coalesce("_slot.turn_minute", F.lit(FIRST_MINUTE)).cast("int").alias("turn_minute"),
+            F.col("_slot.turn_id").alias("turn_id"),
+            F.col("_slot").isNull().alias("generated"),
+        )
+    )
+    return materialize(booked), start
+
+
 def book_pickup(
-    brides: DataFrame, appointments: DataFrame, as_of: dt.date | dt.datetime, lead_days: int = 7
+    brides: DataFrame,
+    appointments: DataFrame,
+    as_of: dt.date | dt.datetime,
+    lead_days: int = 7,
+    bride_id: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Book the pending bride with the latest target (lowest id on a tie).
+    """Book the named bride, or else the pending one with the latest target (lowest id on a tie).
 
     Returns ``(booking, calendar)``: one row ``bride_id, studio_id,
     target_date, turn_date, turn_minute, generated`` and the updated calendar.
     """
-    booked, start = book_requests(latest_request(brides, appointments, lead_days), appointments, as_date(as_of))
+    request = latest_request(brides, appointments, lead_days) if bride_id is None else chosen_request(brides, bride_id, lead_days)
+    booked, start = book_one(request, appointments, as_date(as_of))
     booking = booked.select("bride_id", "studio_id", "target_date", "turn_date", "turn_minute", "generated")
     return booking, apply_bookings(appointments, booked, start)
 
@@ -270,9 +308,8 @@ def studio_pickup_capacity(
 
     ``requests`` counts pending brides whose target falls in the week,
     ``free_slots`` the free slots dated that week, and ``unmet`` how many of the
-    requests up to that week the free slots up to that week cannot serve (the
-    running shortfall, never below zero), which is where the calendar will have
-    to be extended. Both sides are aggregated per week before they meet.
+    requests up to that week find no free slot in their own week or a later one
+    up to it, which is where the calendar will have to be extended. Both sides are aggregated per week before they meet.
     """
     today = as_date(as_of)
     asked = (
@@ -294,7 +331,11 @@ def studio_pickup_capacity(
     )
     running = Window.partitionBy("studio_id").orderBy("week_start")
     balance = F.sum(F.col("requests") - F.col("free_slots")).over(running)
-    return weeks.withColumn("unmet", F.greatest(balance, F.lit(0)).cast("long"))
+    # Slots left over in a week are gone once it has passed, so the balance never starts a week below zero.
+    unused = F.least(F.min("_balance").over(running), F.lit(0))
+    return (
+        weeks.withColumn("_balance", balance).withColumn("unmet", (F.col("_balance") - unused).cast("long")).drop("_balance")
+    )
 
 
 # DuckDB statements computing the same results.
@@ -317,9 +358,12 @@ weeks AS (
     coalesce(a.requests, 0) AS requests, coalesce(o.free_slots, 0) AS free_slots
   FROM asked a FULL JOIN offered o ON a.studio_id = o.studio_id AND a.week_start = o.week_start
 )
+, balances AS (
+  SELECT *, sum(requests - free_slots) OVER (PARTITION BY studio_id ORDER BY week_start) AS balance FROM weeks
+)
 SELECT studio_id, week_start, requests, free_slots,
-  CAST(greatest(sum(requests - free_slots) OVER (PARTITION BY studio_id ORDER BY week_start), 0) AS BIGINT) AS unmet
-FROM weeks
+  CAST(balance - least(0, min(balance) OVER (PARTITION BY studio_id ORDER BY week_start)) AS BIGINT) AS unmet
+FROM balances
 """
 
 PICKUP_TARGETS_SQL = """

@@ -46,17 +46,17 @@ def purge_old_appointments(appointments: DataFrame, as_of: dt.datetime, keep_day
 
 
 def calendar_window(
-    appointments: DataFrame, as_of: dt.datetime, keep_days: int = 7, months_ahead: int = 2
+    appointments: DataFrame, as_of: dt.datetime, keep_days: int = 7, months_ahead: int = 2, until: dt.date | None = None
 ) -> DataFrame:
     """``studio_id, start_date, end_date`` (end exclusive) for slot generation.
 
     Start is the day after the studio's latest slot that survives the purge,
-    or the day of ``as_of`` when none does; the end is two months ahead. One
+    or the day of ``as_of`` when none does; the end is ``until``, or else two months ahead. One
     aggregate, no join: the purge is a condition inside ``max``.
     """
     today = as_date(as_of)
     first_kept = keep_from(as_of, keep_days)
-    end = F.add_months(F.lit(today), months_ahead)
+    end = F.add_months(F.lit(today), months_ahead) if until is None else F.lit(until)
     latest = F.max(F.when(F.col("turn_date") >= F.lit(first_kept), F.col("turn_date")))
     return (
         appointments.groupBy("studio_id")
@@ -102,17 +102,23 @@ def as_new_appointments(slots: DataFrame, existing: DataFrame, id_base: int | No
 
 
 def generate_appointment_slots(
-    appointments: DataFrame, as_of: dt.datetime, keep_days: int = 7, legacy_first_day: bool = False
+    appointments: DataFrame,
+    as_of: dt.datetime,
+    keep_days: int = 7,
+    legacy_first_day: bool = False,
+    until: dt.date | None = None,
 ) -> DataFrame:
-    """The free slots each studio's calendar is missing over its window."""
-    windows = calendar_window(appointments, as_of, keep_days)
+    """The free slots each studio's calendar is missing over its window (see :func:`calendar_window`)."""
+    windows = calendar_window(appointments, as_of, keep_days, until=until)
     return as_new_appointments(open_day_slots(windows, legacy_first_day), appointments)
 
 
-def refresh_appointment_calendar(appointments: DataFrame, as_of: dt.datetime, keep_days: int = 7) -> DataFrame:
-    """Daily upkeep: purged calendar plus the generated slots. Running it twice changes nothing."""
+def refresh_appointment_calendar(
+    appointments: DataFrame, as_of: dt.datetime, keep_days: int = 7, until: dt.date | None = None
+) -> DataFrame:
+    """Daily upkeep: purged calendar plus the slots up to ``until``. Running it twice changes nothing."""
     return purge_old_appointments(appointments, as_of, keep_days).unionByName(
-        generate_appointment_slots(appointments, as_of, keep_days)
+        generate_appointment_slots(appointments, as_of, keep_days, until=until)
     )
 
 

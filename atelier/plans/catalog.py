@@ -11,12 +11,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from atelier.functions.rules import arrival_status, months_since
 from atelier.operators.sequencing import sequence_within
-from atelier.plans.common import brides_with_event
+from atelier.plans.common import brides_with_event, distinct_rentals
 
 DRESS_COLUMNS = ["dress_id", "category_id", "dress_name", "dress_price", "arrived_on"]
 SEARCH_COLUMNS = ["category_id", "recency_rank", "dress_id", "dress_name", "dress_price", "arrival_status"]
@@ -301,3 +301,54 @@ SELECT category_id, count(*) AS dresses, count(dress_price) AS priced, min(dress
   max(dress_price) AS max_price, avg(dress_price) AS avg_price, max(arrived_on) AS newest
 FROM dresses GROUP BY category_id
 """
+
+
+def dress_turnaround(rentals: DataFrame, dresses: DataFrame, buffer_days: int = 15) -> DataFrame:
+    """Per category: days from each dress's return to its next pickup by any other rental.
+
+    Pickups are counted per dress and day first, so the search for the next one
+    walks a dress's days and not its rentals.
+    """
+    known = distinct_rentals(rentals.select("rental_id", "dress_id", "taken_on", "returned_on")).where(F.col("taken_on").isNotNull())
+    returns = known.where(F.col("returned_on") >= F.col("taken_on"))
+    events = known.select("dress_id", F.col("taken_on").alias("day"), F.lit(1).alias("n")).unionByName(
+        returns.select("dress_id", F.col("returned_on").alias("day"), F.lit(0).alias("n"))
+    )
+    later = Window.partitionBy("dress_id").orderBy(F.desc("day"))
+    pickup = F.when(F.col("taken") > 0, F.col("day"))
+    days = events.groupBy("dress_id", "day").agg(F.sum("n").alias("taken")).select(
+        "dress_id",
+        F.col("day").alias("returned_on"),
+        "taken",
+        F.min(pickup).over(later.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("from_day"),
+        F.min(pickup).over(later.rowsBetween(Window.unboundedPreceding, -1)).alias("after_day"),
+    )
+    # A rental taken and returned on one day isn't its own next pickup.
+    alone = (F.col("taken_on") == F.col("returned_on")) & (F.col("taken") == 1)
+    gap = F.datediff(F.when(alone, F.col("after_day")).otherwise(F.col("from_day")), F.col("returned_on"))
+    return (
+        returns.join(days, ["dress_id", "returned_on"])
+        .withColumn("days", gap)
+        .where(F.col("days").isNotNull())
+        .join(dresses.select("dress_id", "category_id"), "dress_id")
+        .groupBy("category_id")
+        .agg(
+            F.count(F.lit(1)).alias("turnarounds"),
+            F.avg("days").alias("avg_days"),
+            F.min("days").alias("min_days"),
+            F.count(F.when(F.col("days") < buffer_days, 1)).alias("under_buffer"),
+        )
+    )
+
+
+DRESS_TURNAROUND_SQL = """
+WITH r AS (SELECT DISTINCT rental_id, dress_id, taken_on, returned_on FROM rentals WHERE taken_on IS NOT NULL),
+n AS (
+  SELECT a.rental_id, a.dress_id, CAST(min(b.taken_on) - a.returned_on AS INTEGER) AS days
+  FROM r a JOIN r b ON b.dress_id = a.dress_id AND b.rental_id <> a.rental_id AND b.taken_on >= a.returned_on
+  WHERE a.returned_on >= a.taken_on GROUP BY a.rental_id, a.dress_id, a.returned_on
+)
+SELECT d.category_id, count(*) AS turnarounds, avg(days) AS avg_days, min(days) AS min_days,
+  count(*) FILTER (WHERE days < 15) AS under_buffer
+FROM n JOIN dresses d ON d.dress_id = n.dress_id GROUP BY d.category_id
+"""

@@ -8,7 +8,6 @@ least a day past and the dress is not back, whether or not it was ever taken.
 from __future__ import annotations
 
 import datetime as dt
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from pyspark.sql import types as T
 
 from atelier.functions.rules import PICKUP
 from atelier.plans.common import brides_with_event, distinct_rentals, left_join_nullable
-from atelier.sources.commits import read_committed, write_committed
+from atelier.sources.commits import committed, read_committed, write_committed
 
 MOVEMENT_COLUMNS = ["bride_id", "bride_name", "bride_phone", "dress_id", "action", "paid"]
 OVERDUE_RETURN = "Overdue Return"
@@ -118,8 +117,6 @@ def movements_over_days(
     )
 
 
-_DAY_DIR = re.compile(r"/day=(\d{4}-\d{2}-\d{2})/")
-
 BACKFILL_SCHEMA = T.StructType(
     [
         T.StructField("day", T.DateType()),
@@ -134,9 +131,9 @@ BACKFILL_SCHEMA = T.StructType(
 
 
 def written_days(spark: SparkSession, out_path: str) -> set[dt.date]:
-    """Days already committed under ``out_path`` (read from the file listing, no scan)."""
-    files = read_committed(spark, out_path, [], BACKFILL_SCHEMA).inputFiles()
-    return {dt.date.fromisoformat(m.group(1)) for f in files if (m := _DAY_DIR.search(f))}
+    """Days already committed under ``out_path``, days without movements included (one marker per day)."""
+    done = committed(spark, out_path, ["day"])
+    return set() if done is None else {row["day"] for row in done.select(F.col("day").cast("date").alias("day")).collect()}
 
 
 def daily_movements_backfill(
@@ -150,19 +147,15 @@ def daily_movements_backfill(
 ) -> DataFrame:
     """Rebuild the daily list for every day from ``first_day`` to ``last_day`` into ``out_path``.
 
-    Each day is its own ``day=`` partition. A run writes the days still
-    missing as one committed attempt; a rerun after a stop lists the days
-    already committed and computes only the others. Written days are never
-    touched, and a run that stopped before committing leaves nothing visible.
-    Returns the whole backfill as committed under ``out_path``.
+    Each day is computed and committed by itself, a day without movements too. A
+    rerun after a stop computes only the days that are not committed, and never
+    touches the others. Returns the whole backfill as committed under ``out_path``.
     """
     spark = brides.sparkSession
     wanted = [first_day + dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)]
-    missing = sorted(set(wanted) - written_days(spark, out_path))
-    if missing:
-        days = movements_over_days(brides, rentals, appointments, missing, min_days).repartition("day")
-        write_committed(days, out_path, partition_by=("day",))
-    return read_committed(spark, out_path, [], BACKFILL_SCHEMA).where(
+    for day in sorted(set(wanted) - written_days(spark, out_path)):
+        write_committed(movements_over_days(brides, rentals, appointments, [day], min_days).drop("day"), out_path, {"day": day})
+    return read_committed(spark, out_path, ["day"], BACKFILL_SCHEMA).where(
         F.col("day").between(F.lit(first_day), F.lit(last_day))
     )
 

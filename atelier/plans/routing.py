@@ -8,7 +8,7 @@ and the jobs already handed out earlier in the same batch, in job-id order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atelier.functions.rules import JOB_TYPES, classify_description, rejection_reason
@@ -189,6 +189,24 @@ def alteration_type_audit(alterations: DataFrame) -> DataFrame:
     )
 
 
+def seamstress_backlog(seamstresses: DataFrame, alterations: DataFrame, completions: DataFrame) -> DataFrame:
+    """Every seamstress's open jobs: logged, assigned and not finished."""
+    open_jobs = alterations.where(F.col("seamstress_id").isNotNull()).select("fix_id", "seamstress_id").join(completions.select("fix_id"), "fix_id", "left_anti")
+    counts = open_jobs.groupBy("seamstress_id").agg(F.count(F.lit(1)).alias("open_jobs"))
+    return seamstresses.join(counts, "seamstress_id", "left").select(
+        "seamstress_id", "skill", F.coalesce("open_jobs", F.lit(0)).cast("long").alias("open_jobs")
+    )
+
+
+SEAMSTRESS_BACKLOG_SQL = """
+SELECT s.seamstress_id, s.skill, count(a.fix_id) AS open_jobs
+FROM seamstresses s LEFT JOIN (
+  SELECT fix_id, seamstress_id FROM alterations WHERE fix_id NOT IN (SELECT fix_id FROM alteration_completions)
+) a ON a.seamstress_id = s.seamstress_id
+GROUP BY s.seamstress_id, s.skill
+"""
+
+
 def merge_assigned(alterations: DataFrame, assigned: DataFrame) -> DataFrame:
     """Upsert assigned requests into the alterations table by ``fix_id``.
 
@@ -202,6 +220,11 @@ def merge_assigned(alterations: DataFrame, assigned: DataFrame) -> DataFrame:
     return kept.unionByName(batch)
 
 
+def delay_minutes() -> Column:
+    """Whole minutes from logging to arrival; the times have no zone, and none is applied."""
+    return F.expr("CAST(CAST(received_at - logged_at AS INTERVAL MINUTE) AS BIGINT)")
+
+
 def late_requests(requests: DataFrame, hours: int = 48) -> DataFrame:
     """Requests received more than ``hours`` after they were logged, with the delay in minutes."""
     late = F.col("received_at") > F.col("logged_at") + F.expr(f"INTERVAL {int(hours)} HOURS")
@@ -212,7 +235,7 @@ def late_requests(requests: DataFrame, hours: int = 48) -> DataFrame:
             "fix_id",
             "logged_at",
             "received_at",
-            F.timestamp_diff("MINUTE", F.col("logged_at"), F.col("received_at")).cast("long").alias("delay_minutes"),
+            delay_minutes().alias("delay_minutes"),
         )
     )
 

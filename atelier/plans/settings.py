@@ -30,6 +30,8 @@ class DailyRun:
     late_after_hours: int = 48
     sample_fraction: float = 0.01
     sample_seed: int = 7
+    bride_id: int | None = None
+    calendar_until: dt.date | None = None
 
     @property
     def today(self) -> dt.date:
@@ -45,4 +47,6 @@ SNAPSHOT_RUN = DailyRun(
     price=3500,
     backfill_from=dt.date(2026, 6, 1),
     backfill_to=dt.date(2026, 6, 16),
+    bride_id=2,
+    calendar_until=dt.date(2026, 12, 31),
 )

@@ -5,11 +5,13 @@ by a small commit marker below ``<root>/commits``. Readers only see committed
 attempts, so an attempt that died half-way stays invisible and is simply
 written again, into a new folder, by the next try. Nothing is overwritten or
 removed. Labels (such as a micro-batch number) name what an attempt holds;
-when several committed attempts carry the same labels, the first one wins.
+when several committed attempts carry the same labels, the first one wins
+(attempt names begin with the time).
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,24 +24,40 @@ def _labels_path(labels: dict[str, object]) -> str:
     return "".join(f"/{k}={v}" for k, v in labels.items())
 
 
+def _markers(spark: SparkSession, path: str) -> DataFrame | None:
+    """The commit markers under ``path``, or ``None`` if nothing was ever written there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def committed(spark: SparkSession, root: str, keys: list[str]) -> DataFrame | None:
     """The winning ``attempt`` per combination of label ``keys``, or ``None`` before any commit."""
-    try:
-        commits = spark.read.parquet(f"{root.rstrip('/')}/commits")
-    except AnalysisException:
+    commits = _markers(spark, f"{root.rstrip('/')}/commits")
+    if commits is None:
         return None
-    if not keys:
-        return commits.select("attempt").distinct()
     return commits.groupBy(*keys).agg(F.min("attempt").alias("attempt"))
 
 
+def committed_attempt(spark: SparkSession, root: str, labels: dict[str, object]) -> str | None:
+    """The winning attempt with these labels, from their own folder: no other commit is listed."""
+    commits = _markers(spark, f"{root.rstrip('/')}/commits{_labels_path(labels)}")
+    return None if commits is None else commits.agg(F.min("attempt")).first()[0]
+
+
 def is_committed(spark: SparkSession, root: str, labels: dict[str, object]) -> bool:
-    done = committed(spark, root, list(labels))
-    if done is None:
-        return False
-    for key, value in labels.items():
-        done = done.where(F.col(key) == F.lit(value))
-    return done.limit(1).count() > 0
+    return committed_attempt(spark, root, labels) is not None
+
+
+def read_labelled(spark: SparkSession, root: str, labels: dict[str, object], schema: T.StructType) -> DataFrame | None:
+    """The rows committed with these labels, or ``None``; opens only their own folder."""
+    attempt = committed_attempt(spark, root, labels)
+    if attempt is None:
+        return None
+    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/data{_labels_path(labels)}/attempt={attempt}")
 
 
 def write_committed(
@@ -49,7 +67,7 @@ def write_committed(
     spark = df.sparkSession
     base = root.rstrip("/")
     where = _labels_path(labels or {})
-    attempt = "a" + uuid.uuid4().hex
+    attempt = f"a{time.time_ns():020d}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{base}/data{where}/attempt={attempt}")
     marker = spark.createDataFrame([(True,)], "committed boolean")
     marker.write.mode("errorifexists").parquet(f"{base}/commits{where}/attempt={attempt}")

@@ -84,6 +84,8 @@ APPOINTMENTS = T.StructType(
     ]
 )
 
+ALTERATION_COMPLETIONS = T.StructType([T.StructField("fix_id", T.LongType()), T.StructField("finished_on", T.DateType())])
+
 SCHEMAS: dict[str, T.StructType] = {
     "brides": BRIDES,
     "dresses": DRESSES,
@@ -92,6 +94,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "alteration_requests": ALTERATION_REQUESTS,
     "rentals": RENTALS,
     "appointments": APPOINTMENTS,
+    "alteration_completions": ALTERATION_COMPLETIONS,
 }
 
 # The key column of each table, in the order the tables are reported.

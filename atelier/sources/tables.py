@@ -75,7 +75,7 @@ def feed_location(spark: SparkSession, base_dir: str, name: str) -> tuple[str, s
 
 
 class Salon:
-    """The seven salon tables under one folder, each opened once on first use."""
+    """The salon tables under one folder, each opened once on first use."""
 
     def __init__(self, spark: SparkSession, base_dir: str, *, validate: bool = True):
         self.spark = spark
@@ -112,3 +112,7 @@ class Salon:
     @cached_property
     def appointments(self) -> DataFrame:
         return self.table("appointments")
+
+    @cached_property
+    def alteration_completions(self) -> DataFrame:
+        return self.table("alteration_completions")

@@ -77,7 +77,7 @@ def stream_pickup_booking(
         booked, start = book_requests(requests, calendar, today)
         booked = booked.persist()
         write_batch(booked.select(*BOOKING_SCHEMA.fieldNames()), bookings_out, batch_id)
-        write_batch(calendar_changes(calendar, booked, start, id_base), changes_out, batch_id)
+        write_batch(calendar_changes(calendar, booked, start, max(id_base, fresh_id_base(earlier))), changes_out, batch_id)
         booked.unpersist()
         calendar.unpersist()
         brides.unpersist()

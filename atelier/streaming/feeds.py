@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from atelier.sources.commits import committed, is_committed, read_committed, write_committed
+from atelier.sources.commits import committed, is_committed, read_committed, read_labelled, write_committed
 
 
 def read_feed(
@@ -42,11 +42,7 @@ def read_batches(spark: SparkSession, out: str, schema: T.StructType) -> DataFra
 
 def read_batch(spark: SparkSession, out: str, batch_id: int, schema: T.StructType) -> DataFrame | None:
     """The rows one batch committed, or ``None`` when it committed nothing."""
-    if not is_committed(spark, out, {"batch": batch_id}):
-        return None
-    return read_batches(spark, out, T.StructType([*schema.fields, T.StructField("batch", T.IntegerType())])).where(
-        F.col("batch") == batch_id
-    ).select(*schema.fieldNames())
+    return read_labelled(spark, out, {"batch": batch_id}, schema)
 
 
 def latest_batch(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:

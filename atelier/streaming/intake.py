@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from atelier.functions.rules import classify_description
-from atelier.plans.routing import ASSIGNED_COLUMNS, RULE_SQL, assign_batch, history_loads
+from atelier.plans.routing import ASSIGNED_COLUMNS, RULE_SQL, assign_batch, classify_requests, delay_minutes, history_loads
 from atelier.sources.schemas import ALTERATION_REQUESTS
-from atelier.streaming.feeds import latest_batch, read_batch, read_batches, read_feed, run_until_caught_up, write_batch
+from atelier.streaming.feeds import latest_batch, read_batch, read_feed, run_until_caught_up, write_batch
 
 ASSIGNED_SCHEMA = T.StructType(
     [
@@ -22,7 +22,6 @@ ASSIGNED_SCHEMA = T.StructType(
         T.StructField("seamstress_id", T.LongType()),
     ]
 )
-LOADS_SCHEMA = T.StructType([T.StructField("seamstress_id", T.LongType()), T.StructField("workload", T.LongType())])
 COUNTS_SCHEMA = T.StructType(
     [
         T.StructField("logged_day", T.DateType()),
@@ -32,29 +31,33 @@ COUNTS_SCHEMA = T.StructType(
 )
 
 
-def _assign_each_batch(out: str, seamstresses: DataFrame, initial_loads: DataFrame):
+def _assign_each_batch(out: str, seamstresses: DataFrame, history: DataFrame):
+    """Bring the table of assignments up to date with each batch.
+
+    Jobs are handed out in ``fix_id`` order. A request that arrives after later
+    ones may change who gets those, so each batch hands out again what follows its
+    first request of a skill, from the loads as they were at that point.
+    """
+
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        loads = read_batch(spark, f"{out}/loads", batch_id - 1, LOADS_SCHEMA) if batch_id > 0 else None
-        loads = initial_loads if loads is None else loads
-        assigned_out, rejected_out = f"{out}/assigned", f"{out}/rejected"
-        assigned, rejected = assign_batch(batch, seamstresses, loads)
-        write_batch(assigned, assigned_out, batch_id)
-        write_batch(rejected, rejected_out, batch_id)
-        added = (
-            read_batch(spark, assigned_out, batch_id, ASSIGNED_SCHEMA)
-            .where(F.col("seamstress_id").isNotNull())
-            .groupBy("seamstress_id")
-            .agg(F.count(F.lit(1)).alias("workload"))
-        )
-        carried = (
-            loads.select("seamstress_id", F.col("workload").cast("long"))
-            .unionByName(added)
-            .groupBy("seamstress_id")
-            .agg(F.sum("workload").cast("long").alias("workload"))
-        )
-        # Loads go last: they are what the next batch starts from.
-        write_batch(carried, f"{out}/loads", batch_id)
+        before = spark.createDataFrame([], ASSIGNED_SCHEMA) if batch_id == 0 else read_batch(spark, f"{out}/assigned", batch_id - 1, ASSIGNED_SCHEMA)
+        if before is None:
+            raise RuntimeError(f"the assignments of batch {batch_id - 1} are missing under {out}")
+        batch = batch.persist()
+        first = classify_requests(batch).groupBy("fix_type").agg(F.min("fix_id").alias("_first"))
+        placed = before.join(first, "fix_type", "left")
+        follows = F.coalesce(F.col("fix_id") > F.col("_first"), F.lit(False))
+        kept = placed.where(~follows).select(*before.columns)
+        added = kept.where(F.col("seamstress_id").isNotNull()).groupBy("seamstress_id").agg(F.count(F.lit(1)).alias("workload"))
+        loads = history.select("seamstress_id", F.col("workload").cast("long")).unionByName(added)
+        loads = loads.groupBy("seamstress_id").agg(F.sum("workload").cast("long").alias("workload"))
+        again = placed.where(follows).select("fix_id", "bride_id", "dress_id", "description", "logged_at")
+        assigned, rejected = assign_batch(batch.select(*again.columns).unionByName(again), seamstresses, loads)
+        write_batch(rejected, f"{out}/rejected", batch_id)
+        # The assignments go last: they are what the next batch starts from.
+        write_batch(kept.unionByName(assigned.select(*before.columns)), f"{out}/assigned", batch_id)
+        batch.unpersist()
 
     return run
 
@@ -71,14 +74,13 @@ def stream_assign_alterations(
     max_files_per_batch: int | None = None,
     until_caught_up: bool = True,
 ) -> DataFrame:
-    """Assign requests as they arrive; returns all assignments written so far.
-
-    Redelivered copies are dropped across micro-batches by the stream's
-    checkpointed de-duplication state. Each batch writes its assignments,
-    rejects and the seamstresses' new loads as committed batches under
-    ``out``; a batch replayed after a restart starts from the loads of the
-    batch before it and skips whatever it had already committed. The first batch starts from
-    the loads in the alterations history.
+    """Assign requests as they arrive; returns the assignments of all requests so far.
+
+    The result equals the batch assignment of the same requests, in whatever order
+    they arrive. Redelivered copies are dropped across micro-batches by the
+    stream's checkpointed de-duplication state. Each batch commits the whole table
+    of assignments under ``out`` and reads only the one before it; a batch replayed
+    after a restart skips whatever it had already committed.
     """
     feed = read_feed(spark, feed_folder, ALTERATION_REQUESTS, glob=glob, max_files_per_batch=max_files_per_batch)
     requests = feed.dropDuplicates(["fix_id"])
@@ -91,7 +93,7 @@ def stream_assign_alterations(
         run_until_caught_up(writer)
     else:
         writer.start()
-    return read_batches(spark, f"{out}/assigned", ASSIGNED_SCHEMA).select(*ASSIGNED_COLUMNS)
+    return latest_batch(spark, f"{out}/assigned", ASSIGNED_SCHEMA).select(*ASSIGNED_COLUMNS)
 
 
 def intake_daily_counts(requests: DataFrame) -> DataFrame:
@@ -143,7 +145,7 @@ def late_requests_stream(requests: DataFrame, hours: int = 48) -> DataFrame:
             "fix_id",
             "logged_at",
             "received_at",
-            F.timestamp_diff("MINUTE", F.col("logged_at"), F.col("received_at")).cast("long").alias("delay_minutes"),
+            delay_minutes().alias("delay_minutes"),
         )
     )
 

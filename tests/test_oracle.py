@@ -61,6 +61,13 @@ CASES = {
     "stream_intake_daily_counts": (jobs.stream_intake_daily_counts, intake.INTAKE_DAILY_COUNTS_SQL),
     "stream_late_requests": (jobs.stream_late_requests, routing.LATE_ALTERATION_REQUESTS_SQL),
     "stream_rental_revenue": (jobs.stream_rental_revenue, revenue.REVENUE_BY_YEAR_MONTH_SQL),
+    "seamstress_backlog": (jobs.seamstress_backlog, routing.SEAMSTRESS_BACKLOG_SQL),
+    "dress_turnaround": (jobs.dress_turnaround, catalog.DRESS_TURNAROUND_SQL),
+    "calendar_extension": (lambda spark, folder: jobs.calendar_extension(spark, folder).drop("turn_id"), booking.CALENDAR_EXTENSION_SQL),
+    "generate_appointment_slots": (
+        lambda spark, folder: jobs.generate_appointment_slots(spark, folder).drop("turn_id"),
+        calendar.GENERATE_APPOINTMENT_SLOTS_SQL,
+    ),
     "studio_pickup_capacity": (jobs.studio_pickup_capacity, booking.STUDIO_PICKUP_CAPACITY_SQL),
     "seamstress_skill_anomalies": (jobs.seamstress_skill_anomalies, quality.SEAMSTRESS_SKILL_ANOMALIES_SQL),
 }

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
+from atelier import jobs
 from atelier.plans import routing
 from atelier.sources.tables import Salon, table_path
 from atelier.streaming import intake
@@ -16,10 +17,11 @@ from atelier.streaming.feeds import read_batches
 from tests.conftest import data_dir
 
 
-def _feed_parts(source: str, parts: int, key: str) -> list[pa.Table]:
-    """A table cut into ``parts`` pieces in key order, the last one repeating rows of the first."""
+def _feed_parts(source: str, parts: int, key: str | None) -> list[pa.Table]:
+    """A table cut into ``parts`` pieces in key order (or as stored), the last one repeating rows of the first."""
     table = pq.read_table(source)
-    table = table.take(pc.sort_indices(table, sort_keys=[(key, "ascending")]))
+    if key:
+        table = table.take(pc.sort_indices(table, sort_keys=[(key, "ascending")]))
     size = -(-table.num_rows // parts)
     pieces = [table.slice(i * size, size) for i in range(parts)]
     pieces[-1] = pa.concat_tables([pieces[-1], table.slice(0, 5)])
@@ -55,6 +57,24 @@ def test_assignment_stream_over_batches_and_restart(spark, scratch):
     assert _rows(rejected) == _rows(routing.rejected_requests(s.alteration_requests))
 
 
+def test_assignment_stream_in_any_arrival_order(spark, scratch):
+    folder = data_dir("odd")
+    root = os.path.join(scratch, f"stream-{uuid.uuid4().hex}")
+    feed = os.path.join(root, "feed")
+    _deliver(feed, _feed_parts(table_path(folder, "alteration_requests"), 3, None))
+    s = Salon(spark, folder)
+    got = intake.stream_assign_alterations(
+        spark, feed, s.alterations, s.seamstresses, os.path.join(root, "out"), os.path.join(root, "ckpt"), max_files_per_batch=1
+    )
+    assert _rows(got) == _rows(routing.assign_alterations(s.alteration_requests, s.alterations, s.seamstresses))
+
+
+def test_stream_job_continues_in_its_folder(spark, scratch):
+    root = os.path.join(scratch, f"stream-{uuid.uuid4().hex}")
+    first = _rows(jobs.stream_assign_alterations(spark, data_dir("sf0.001"), root))
+    assert _rows(jobs.stream_assign_alterations(spark, data_dir("sf0.001"), root)) == first
+
+
 def test_counts_and_late_alerts_over_batches(spark, scratch):
     s = Salon(spark, data_dir("odd"))
     root = os.path.join(scratch, f"stream-{uuid.uuid4().hex}")
