@@ -66,12 +66,13 @@ def link_conversations(messages: DataFrame) -> DataFrame:
     texts = messages.selectExpr("message_id", "mailbox", "sent", "string(text) AS text").where("message_id IS NOT NULL")
     texts = stored(texts.groupBy("message_id").agg(first).select("message_id", "m.mailbox", "m.sent", "m.text"))
     links = stored(texts.select("message_id").join(replies(texts), "message_id", "left"))
-    above = links.select("message_id", F.coalesce("reply_to", "message_id").alias("top"), F.col("reply_to").isNotNull().cast("long").alias("depth")).checkpoint()
-    while True:
-        higher = above.select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
-        above = above.join(higher, "top").select("message_id", F.col("next").alias("top"), (F.col("depth") + F.col("more")).alias("depth"), (F.col("more") > 0).alias("moved")).checkpoint()
-        if above.where("moved").isEmpty():
-            break
+    root = F.col("reply_to").isNull()
+    above = links.select("message_id", F.coalesce("reply_to", "message_id").alias("top"), F.when(root, 0).otherwise(1).alias("depth"), root.alias("done")).checkpoint()
+    while not above.where("NOT done").isEmpty():
+        # Every pass doubles the steps taken; messages that have reached the beginning sit it out.
+        higher = above.select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"), F.col("done").alias("reached"))
+        climbed = above.where("NOT done").join(higher, "top").select("message_id", F.col("next").alias("top"), (F.col("depth") + F.col("more")).alias("depth"), F.col("reached").alias("done"))
+        above = above.where("done").union(climbed).checkpoint()
     own = F.regexp_replace(F.regexp_replace("text", r"(?m)^[ \t]*>.*(?:\r?\n|$)", ""), r"^\s+|\s+$", "")
     placed = above.select("message_id", F.col("top").alias("conversation_id"), "depth")
     return placed.join(links, "message_id").join(texts.select("message_id", own.alias("text")), "message_id")
