@@ -90,7 +90,8 @@ def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
     if not _DIGIT.search(text):
         return
     for found in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in found[0].split(".")):
+        parts = [part.lstrip("0") or "0" for part in found[0].split(".")]
+        if all(len(part) <= 3 and int(part) <= 255 for part in parts):
             yield "ip", *found.span()
     for found in _CARD.finditer(text):
         digits = found[0].replace(" ", "").replace("-", "")

@@ -126,6 +126,7 @@ def test_words_are_encoded_as_in_their_text(tokenizer):
     [
         ("mail a.b@c.example, a@b@c.d", ["email", "email"]),
         ("1.2.3.4.5 and 1.2.3.256", ["ip"]),
+        ("0" * 5000 + "1.2.3.4", ["ip"]),
         ("card 4111 1111 1111 1111 or 4111 1111 1111 1112", ["card"]),
         ("call +1 (555) 010-9999", ["phone"]),
         ("GB82 WEST 1234 5698 7654 32 AND MORE, GB83 WEST 1234 5698 7654 32", ["iban"]),
