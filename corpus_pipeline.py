@@ -1,7 +1,8 @@
 """A training corpus from raw documents, in five stages.
 
 Each stage takes a session, the documents that the stage before kept, and the
-folder of tables. All but the last return documents with their columns.
+folder of tables. All but the last return documents with their columns. Rows that
+repeat a ``doc_id`` stay until near-duplicate removal, which keeps one of them.
 """
 
 from __future__ import annotations
@@ -18,26 +19,29 @@ from atelier.llm.storage import stored
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Set each document's language to the one found, and drop those without any letter."""
-    found = languages.identify(docs, languages.train(docs)).select("doc_id", "lang_pred").where(F.col("lang_pred") != languages.UNDETERMINED)
-    return docs.join(found, "doc_id").withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    found = languages.identify(docs, languages.train(docs)).where(F.col("lang_pred") != languages.UNDETERMINED)
+    found = found.groupBy("doc_id").agg(F.min("lang_pred").alias("lang"))
+    return docs.drop("lang").join(found, "doc_id").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group that shares 80% of its five-word shingles."""
-    return docs.join(near_duplicates.near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
-    masked = personal_data.personal_data(docs).where(F.size("spans") > 0).select("doc_id", "masked")
-    text = F.coalesce("masked", "text")
-    return docs.join(masked, "doc_id", "left").withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    found = personal_data.personal_data(docs).where(F.size("spans") > 0).select("doc_id", "masked").dropDuplicates(["doc_id"])
+    text = F.coalesce(found["masked"], docs["text"])
+    changed = {"text": text.alias("text"), "n_chars": F.length(text).cast("long").alias("n_chars")}
+    return docs.join(found, "doc_id", "left").select([changed.get(c, docs[c]) for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or drop documents so that the sources come near their target weights."""
-    copies = mixing.mix_sources(docs).select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")).where("copies > 0")
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    """Repeat or drop documents so that the sources come near their target weights. Texts without words add nothing and go."""
+    copies = mixing.mix_sources(docs).selectExpr("doc_id", "int(round(try_divide(taken, size))) AS copies").where("copies > 0")
+    return docs.join(copies.select("doc_id", F.explode(F.sequence(F.lit(1), "copies"))).select("doc_id"), "doc_id").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
