@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atelier.functions.rules import NEW_RELEASE, PREVIOUS_SEASONS, RELATIVELY_NEW, TRENDY
-from atelier.plans.catalog import dress_uses
+from atelier.plans.catalog import dress_bookings
 from atelier.plans.movements import daily_movements
 from atelier.plans.revenue import monthly_revenue
 
@@ -48,13 +48,7 @@ _RESULT_COLUMNS = (
 
 def dress_booking_summary(rentals: DataFrame, brides: DataFrame) -> DataFrame:
     """Per dress with a registered bride's booking: ``dress_id, last_event, uses``."""
-    known = (
-        rentals.select("dress_id", "bride_id")
-        .join(brides.select("bride_id", "event_date"), "bride_id")
-        .groupBy("dress_id")
-        .agg(F.max("event_date").alias("last_event"))
-    )
-    return known.join(dress_uses(rentals), "dress_id")
+    return dress_bookings(rentals, brides).where("known > 0").select("dress_id", "last_event", "uses")
 
 
 def register_sql_functions(

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from atelier.functions.sql import register_sql_functions as _register
-from atelier.plans import booking, calendar, catalog, estimates, movements, quality, revenue, routing
+from atelier.plans import booking, calendar, catalog, estimates, movements, quality, revenue, routing, weddings
 from atelier.plans.settings import SNAPSHOT_RUN, DailyRun
 from atelier.sources import ingest, inventory
 from atelier.sources.schemas import ALTERATIONS, APPOINTMENTS
@@ -216,6 +216,18 @@ def seamstress_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
     return routing.seamstress_backlog(s.seamstresses, s.alterations, s.alteration_completions)
 
 
+def cover_seamstress_leave(
+    spark: SparkSession, base_dir: str, run: DailyRun = SNAPSHOT_RUN, out: str | None = None
+) -> DataFrame:
+    """Hand the open jobs of ``run.away_seamstress_id`` to colleagues; writes the updated alterations."""
+    s = Salon(spark, base_dir)
+    target = out or fresh_location(spark, "leave")
+    handed = routing.cover_leave(s.seamstresses, s.alterations, s.alteration_completions, run.away_seamstress_id)
+    stored = _save(handed, f"{target}/handed")
+    _save(routing.reassigned(s.alterations, stored), f"{target}/alterations", ALTERATIONS)
+    return stored
+
+
 def skill_load_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """How evenly work is spread within each skill."""
     s = Salon(spark, base_dir)
@@ -404,6 +416,14 @@ def pickup_lead_days(spark: SparkSession, base_dir: str) -> DataFrame:
     return booking.pickup_lead_days(s.appointments, s.brides)
 
 
+def wedding_readiness(spark: SparkSession, base_dir: str, run: DailyRun = SNAPSHOT_RUN) -> DataFrame:
+    """What every upcoming wedding still lacks."""
+    s = Salon(spark, base_dir)
+    return weddings.wedding_readiness(
+        s.brides, s.rentals, s.alterations, s.alteration_completions, s.appointments, run.today
+    )
+
+
 # Sources, quality and estimates ---------------------------------------------------
 
 

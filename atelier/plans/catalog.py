@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from atelier.functions.rules import arrival_status, months_since
 from atelier.operators.sequencing import sequence_within
-from atelier.plans.common import brides_with_event, distinct_rentals
+from atelier.plans.common import brides_with_event, distinct_rentals, left_join_nullable
 
 DRESS_COLUMNS = ["dress_id", "category_id", "dress_name", "dress_price", "arrived_on"]
 SEARCH_COLUMNS = ["category_id", "recency_rank", "dress_id", "dress_name", "dress_price", "arrival_status"]
@@ -124,6 +124,25 @@ def dresses_in_buffer(
     )
 
 
+def dress_bookings(rentals: DataFrame, brides: DataFrame) -> DataFrame:
+    """Per booked dress, from one pass over the rentals: ``dress_id, uses, known, last_event``.
+
+    ``uses`` counts distinct bookings, ``known`` those by registered brides, and
+    ``last_event`` is the latest of their weddings.
+    """
+    booked = distinct_rentals(rentals.select("rental_id", "dress_id", "bride_id"))
+    people = brides.select("bride_id", "event_date", F.lit(True).alias("registered"))
+    return (
+        left_join_nullable(booked, people, "bride_id", spread_by="rental_id")
+        .groupBy("dress_id")
+        .agg(
+            F.count(F.lit(1)).alias("uses"),
+            F.count("registered").alias("known"),
+            F.max("event_date").alias("last_event"),
+        )
+    )
+
+
 def blocked_dresses(
     rentals: DataFrame,
     brides: DataFrame,
@@ -137,22 +156,11 @@ def blocked_dresses(
     and either a wedding holds it in the buffer or it is over-used. Bookings of
     unknown brides count towards use but never block on their own.
     """
-    if wanted_date is None:
-        buffered = F.lit(False)
-    else:
+    blocked = F.col("uses") > max_uses
+    if wanted_date is not None:
         first_blocking = wanted_date - dt.timedelta(days=buffer_days - 1)
-        buffered = F.max(F.col("event_date") >= F.lit(first_blocking))
-    known = (
-        rentals.select("dress_id", "bride_id")
-        .join(brides.select("bride_id", "event_date"), "bride_id")
-        .groupBy("dress_id")
-        .agg(buffered.alias("_buffered"))
-    )
-    return (
-        known.join(dress_uses(rentals), "dress_id")
-        .where(F.coalesce(F.col("_buffered"), F.lit(False)) | (F.col("uses") > max_uses))
-        .select("dress_id")
-    )
+        blocked = blocked | F.coalesce(F.col("last_event") >= F.lit(first_blocking), F.lit(False))
+    return dress_bookings(rentals, brides).where((F.col("known") > 0) & blocked).select("dress_id")
 
 
 def available_dresses(
@@ -177,17 +185,10 @@ def dress_next_free_date(
     dresses: DataFrame, rentals: DataFrame, brides: DataFrame, buffer_days: int = 15, max_uses: int = 3
 ) -> DataFrame:
     """For every catalog dress: ``dress_id, uses, last_event, free_from, retired``."""
-    last = (
-        rentals.select("dress_id", "bride_id")
-        .join(brides_with_event(brides), "bride_id")
-        .groupBy("dress_id")
-        .agg(F.max("event_date").alias("last_event"))
-    )
     uses = F.coalesce(F.col("uses"), F.lit(0)).cast("long")
     return (
         dresses.select("dress_id")
-        .join(dress_uses(rentals), "dress_id", "left")
-        .join(last, "dress_id", "left")
+        .join(dress_bookings(rentals, brides), "dress_id", "left")
         .select(
             "dress_id",
             uses.alias("uses"),

@@ -48,15 +48,13 @@ def kept_rental_counts(
     return counts.join(dresses.select("dress_id", "category_id", "dress_price"), "dress_id")
 
 
-def left_join_nullable(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """``left`` LEFT JOIN ``right`` USING ``key``, with NULL keys kept out of the shuffle.
+def left_join_nullable(left: DataFrame, right: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` USING ``key``, with NULL keys spread over the tasks.
 
-    Rows whose key is NULL can match nothing; they bypass the join instead of
-    all hashing into one partition, which matters when many keys are missing.
+    Rows whose key is NULL can match nothing, but would all hash into one
+    partition. Each gets a key of its own from ``spread_by`` instead, which no
+    row of ``right`` can have.
     """
-    extra = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields if f.name != key]
-    unmatched = left.where(F.col(key).isNull()).select(*left.columns, *extra)
-    matched = left.where(F.col(key).isNotNull()).join(right, key, "left").select(
-        *left.columns, *[f.name for f in right.schema.fields if f.name != key]
-    )
-    return matched.unionByName(unmatched)
+    own = F.coalesce(F.col(key).cast("string"), F.concat(F.lit("none "), F.col(spread_by).cast("string")))
+    found = right.select(F.col(key).cast("string").alias("_key"), *[c for c in right.columns if c != key])
+    return left.withColumn("_key", own).join(found, "_key", "left").drop("_key")

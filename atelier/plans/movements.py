@@ -184,7 +184,7 @@ def overdue_unpaid_rentals(brides: DataFrame, rentals: DataFrame, today: dt.date
 def rental_status(brides: DataFrame, rentals: DataFrame, today: dt.date) -> DataFrame:
     """Every rental's state: inconsistent, returned, overdue, out or waiting."""
     rows = distinct_rentals(rentals.select("rental_id", "bride_id", "dress_id", "taken_on", "returned_on"))
-    dated = left_join_nullable(rows, brides.select("bride_id", "event_date"), "bride_id")
+    dated = left_join_nullable(rows, brides.select("bride_id", "event_date"), "bride_id", spread_by="rental_id")
     taken, returned, event = F.col("taken_on"), F.col("returned_on"), F.col("event_date")
     status = (
         F.when(returned.isNotNull() & (taken.isNull() | (returned < taken)), F.lit("inconsistent"))

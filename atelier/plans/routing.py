@@ -198,6 +198,36 @@ def seamstress_backlog(seamstresses: DataFrame, alterations: DataFrame, completi
     )
 
 
+def cover_leave(seamstresses: DataFrame, alterations: DataFrame, completions: DataFrame, away: int) -> DataFrame:
+    """Hand out the open jobs of seamstress ``away``: ``fix_id, fix_type, seamstress_id``.
+
+    In ``fix_id`` order, each job goes to the colleague whose skill is exactly
+    the job's stored type and who has the fewest open jobs, ties to the lowest
+    id. ``seamstress_id`` is NULL where the job has no type or nobody else has
+    the skill.
+    """
+    held = alterations.where(F.col("seamstress_id").isNotNull()).select("fix_id", "fix_type", "seamstress_id")
+    held = held.join(completions.select("fix_id"), "fix_id", "left_anti")
+    jobs = materialize(held.where(F.col("seamstress_id") == away).select("fix_id", "fix_type"))
+    loads = held.groupBy("seamstress_id").agg(F.count(F.lit(1)).alias("workload"))
+    colleagues = materialize(
+        seamstresses.where((F.col("seamstress_id") != away) & F.col("skill").isNotNull())
+        .select(F.col("skill").alias("fix_type"), "seamstress_id")
+        .join(loads, "seamstress_id", "left")
+        .fillna(0, ["workload"])
+    )
+    handed = assign_least_loaded(jobs, colleagues, group="fix_type", job_id="fix_id", worker_id="seamstress_id", load="workload")
+    untyped = jobs.where(F.col("fix_type").isNull()).withColumn("seamstress_id", F.lit(None).cast("long"))
+    return handed.select("fix_id", "fix_type", "seamstress_id").unionByName(untyped)
+
+
+def reassigned(alterations: DataFrame, handed: DataFrame) -> DataFrame:
+    """The alterations table with the jobs of ``handed(fix_id, seamstress_id)`` at their new seamstress."""
+    moves = handed.select("fix_id", F.struct("seamstress_id").alias("move"))
+    holder = F.when(F.col("move").isNotNull(), F.col("move.seamstress_id")).otherwise(F.col("seamstress_id"))
+    return alterations.join(moves, "fix_id", "left").withColumn("seamstress_id", holder).select(*ALTERATION_COLUMNS)
+
+
 SEAMSTRESS_BACKLOG_SQL = """
 SELECT s.seamstress_id, s.skill, count(a.fix_id) AS open_jobs
 FROM seamstresses s LEFT JOIN (

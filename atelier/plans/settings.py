@@ -32,6 +32,7 @@ class DailyRun:
     sample_seed: int = 7
     bride_id: int | None = None
     calendar_until: dt.date | None = None
+    away_seamstress_id: int | None = None
 
     @property
     def today(self) -> dt.date:
@@ -49,4 +50,5 @@ SNAPSHOT_RUN = DailyRun(
     backfill_to=dt.date(2026, 6, 16),
     bride_id=2,
     calendar_until=dt.date(2026, 12, 31),
+    away_seamstress_id=1,
 )

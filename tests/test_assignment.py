@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from atelier import jobs
 from atelier.functions.rules import ADD, HEM, NARROW, ZIP
 from atelier.operators.leveling import assign_least_loaded
-from atelier.plans.routing import RejectedRequests, assign_alterations, merge_assigned, rejected_requests
+from atelier.plans.routing import RejectedRequests, assign_alterations, cover_leave, merge_assigned, rejected_requests
+from atelier.sources.tables import Salon
 from tests.conftest import data_dir
 from tests.frames import frame
 
@@ -150,3 +153,25 @@ def test_repartitioning_changes_nothing(spark):
     first = assign_alterations(s.alteration_requests, s.alterations, s.seamstresses)
     shuffled = assign_alterations(s.alteration_requests.repartition(7), s.alterations.repartition(5), s.seamstresses)
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, shuffled.collect()))
+
+
+@pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
+def test_open_jobs_are_covered_as_by_the_plain_loop(spark, scratch, table_set):
+    folder, out = data_dir(table_set), f"{scratch}/leave-{table_set}"
+    got = {r.fix_id: (r.fix_type, r.seamstress_id) for r in jobs.cover_seamstress_leave(spark, folder, out=out).collect()}
+    salon = Salon(spark, folder)
+    finished = {r.fix_id for r in salon.alteration_completions.collect()}
+    history = {r.fix_id: r for r in salon.alterations.collect()}
+    held = [r for r in history.values() if r.seamstress_id is not None and r.fix_id not in finished]
+    loads = Counter(r.seamstress_id for r in held)
+    colleagues = {r.seamstress_id: (r.skill, loads[r.seamstress_id]) for r in salon.seamstresses.collect() if r.seamstress_id != 1 and r.skill}
+    left = {r.fix_id: r.fix_type for r in held if r.seamstress_id == 1}
+    expected = greedy(left.items(), colleagues)
+    assert left and got == {fix_id: (left[fix_id], worker) for fix_id, worker in expected.items()}
+    written = {r.fix_id: r for r in spark.read.parquet(f"{out}/alterations").collect()}
+    assert {i: r.seamstress_id for i, r in written.items()} == {i: expected.get(i, r.seamstress_id) for i, r in history.items()}
+
+
+def test_nothing_to_cover(spark):
+    none = frame(spark, "alterations", [])
+    assert cover_leave(frame(spark, "seamstresses", []), none, none.select("fix_id"), 1).count() == 0

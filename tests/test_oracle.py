@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from atelier import jobs
-from atelier.plans import booking, calendar, catalog, movements, quality, revenue, routing
+from atelier.plans import booking, calendar, catalog, movements, quality, revenue, routing, weddings
 from atelier.sources import ingest, inventory
 from atelier.streaming import intake
 from tests.conftest import data_dir
@@ -63,6 +63,7 @@ CASES = {
     "stream_rental_revenue": (jobs.stream_rental_revenue, revenue.REVENUE_BY_YEAR_MONTH_SQL),
     "seamstress_backlog": (jobs.seamstress_backlog, routing.SEAMSTRESS_BACKLOG_SQL),
     "dress_turnaround": (jobs.dress_turnaround, catalog.DRESS_TURNAROUND_SQL),
+    "wedding_readiness": (jobs.wedding_readiness, weddings.WEDDING_READINESS_SQL),
     "calendar_extension": (lambda spark, folder: jobs.calendar_extension(spark, folder).drop("turn_id"), booking.CALENDAR_EXTENSION_SQL),
     "generate_appointment_slots": (
         lambda spark, folder: jobs.generate_appointment_slots(spark, folder).drop("turn_id"),

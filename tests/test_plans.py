@@ -76,3 +76,11 @@ def test_daily_list_filters_reach_the_scans(spark):
     assert "LessThanOrEqual(event_date,2026-06-15)" in plan
     plan = _plan(jobs.dresses_in_buffer(spark, data_dir("sf0.001")))
     assert "GreaterThanOrEqual(event_date,2026-07-01)" in plan
+
+
+@pytest.mark.parametrize("job", [jobs.available_dresses, jobs.dress_next_free_date, jobs.rental_status], ids=lambda j: j.__name__)
+def test_rentals_are_scanned_once(spark, job):
+    import re
+
+    scans = re.findall(r"FileScan parquet \[([^\]]*)\]", _plan(job(spark, data_dir("sf0.001"))))
+    assert sum("rental_id" in columns for columns in scans) == 1
