@@ -1,8 +1,8 @@
 """Run one salon job from the command line.
 
     python -m atelier JOB TABLE_FOLDER [--as-of 2026-06-16T10:00] [--wanted 2026-07-15]
-                      [--price 3500] [--bride 2] [--until 2026-12-31] [--folder PATH]
-                      [--output PATH] [--show 20]
+                      [--price 3500] [--bride 2] [--until 2026-12-31] [--away 1]
+                      [--folder PATH] [--output PATH] [--show 20]
 
 With ``--output`` the result is written as Parquet to a new location;
 otherwise its first rows are printed. Under ``spark-submit`` the session comes
@@ -39,13 +39,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--price", type=int, help="requested price of the dress search")
     parser.add_argument("--bride", type=int, help="id of the bride to book")
     parser.add_argument("--until", type=dt.date.fromisoformat, help="day before which calendars are opened")
+    parser.add_argument("--away", type=int, help="id of the seamstress whose open jobs are handed over")
     parser.add_argument("--folder", help="where a stream, backfill or booking keeps its tables; streams and backfills continue there")
     parser.add_argument("--output", help="write the result as Parquet to this new location")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     args = parser.parse_args(argv)
 
     run: DailyRun = SNAPSHOT_RUN
-    changes = {"as_of": args.as_of, "wanted_date": args.wanted, "price": args.price, "bride_id": args.bride, "calendar_until": args.until}
+    changes = {"as_of": args.as_of, "wanted_date": args.wanted, "price": args.price, "bride_id": args.bride, "calendar_until": args.until, "away_seamstress_id": args.away}
     run = dataclasses.replace(run, **{k: v for k, v in changes.items() if v is not None})
 
     spark = SparkSession.builder.appName(f"atelier-{args.job}").getOrCreate()
