@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from atelier.functions.sql import register_sql_functions as _register
-from atelier.plans import booking, calendar, catalog, estimates, movements, quality, revenue, routing, weddings
+from atelier.plans import booking, calendar, catalog, estimates, movements, quality, registrations, revenue, routing, substitutes, weddings
 from atelier.plans.settings import SNAPSHOT_RUN, DailyRun
 from atelier.sources import ingest, inventory
 from atelier.sources.schemas import ALTERATIONS, APPOINTMENTS
@@ -21,7 +21,7 @@ from atelier.sources.snapshots import save_snapshot as _save
 from atelier.sources.tables import Salon, feed_location
 from atelier.sources.workspace import fresh_location
 from atelier.streaming import booking as booking_stream
-from atelier.streaming import intake, movements as movements_stream
+from atelier.streaming import changes, intake, movements as movements_stream
 from atelier.streaming import revenue as revenue_stream
 
 
@@ -84,6 +84,12 @@ def dress_next_free_date(spark: SparkSession, base_dir: str, run: DailyRun = SNA
     return catalog.dress_next_free_date(s.dresses, s.rentals, s.brides, run.buffer_days, run.max_uses)
 
 
+def substitute_dresses(spark: SparkSession, base_dir: str, run: DailyRun = SNAPSHOT_RUN) -> DataFrame:
+    """A free dress for every upcoming rental whose own is still blocked by another wedding."""
+    s = Salon(spark, base_dir)
+    return substitutes.substitute_dresses(s.rentals, s.brides, s.dresses, run.today, run.band, run.buffer_days, run.max_uses)
+
+
 def category_catalog_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Catalog size, prices and newest arrival per category."""
     return catalog.category_catalog_summary(Salon(spark, base_dir).dresses)
@@ -450,6 +456,26 @@ def duplicate_bride_registrations(spark: SparkSession, base_dir: str) -> DataFra
     return quality.duplicate_bride_registrations(Salon(spark, base_dir).brides)
 
 
+def merge_bride_registrations(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Fold repeated registrations into one and move everything to the id that stays.
+
+    Writes the five tables, and ``folded_brides`` with who went to whom, to a new
+    folder that other jobs can read; returns what every remaining bride has there.
+    """
+    s = Salon(spark, base_dir)
+    target = out or fresh_location(spark, "registrations")
+
+    def written(table: DataFrame, name: str) -> DataFrame:
+        table.write.mode("errorifexists").parquet(f"{target}/{name}.parquet")
+        return spark.read.schema(table.schema).parquet(f"{target}/{name}.parquet")
+
+    folded = written(registrations.folded_brides(s.brides), "folded_brides")
+    brides = written(registrations.merged_brides(s.brides, folded), "brides")
+    row_ids = {"rentals": "rental_id", "alterations": "fix_id", "alteration_requests": "fix_id", "appointments": "turn_id"}
+    moved = [written(registrations.with_kept_ids(s.table(name), folded, row_id), name) for name, row_id in row_ids.items()]
+    return registrations.registration_summary(brides, folded, *moved)
+
+
 def seamstress_skill_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seamstresses whose stored skill matches no job type."""
     s = Salon(spark, base_dir)
@@ -550,3 +576,19 @@ def stream_daily_movements(spark: SparkSession, base_dir: str, run: DailyRun = S
     out, ckpt = _stream_dirs(spark, "movements-stream", folder)
     feed, glob = feed_location(spark, base_dir, "rentals")
     return movements_stream.stream_daily_movements(spark, feed, s.brides, s.appointments, run.as_of, out, ckpt, glob=glob)
+
+
+def stream_rental_handovers(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """The rentals table, kept current as dresses are collected and returned."""
+    s = Salon(spark, base_dir)
+    out, ckpt = _stream_dirs(spark, "handovers", folder)
+    feed, glob = feed_location(spark, base_dir, "rental_events")
+    return changes.stream_rental_handovers(spark, feed, s.rentals, out, ckpt, glob=glob)
+
+
+def stream_calendar_changes(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """The calendar, kept current as slots are booked, moved and freed."""
+    s = Salon(spark, base_dir)
+    out, ckpt = _stream_dirs(spark, "calendar-changes", folder)
+    feed, glob = feed_location(spark, base_dir, "appointment_changes")
+    return changes.stream_calendar_changes(spark, feed, s.appointments, out, ckpt, glob=glob)

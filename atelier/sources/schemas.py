@@ -86,6 +86,27 @@ APPOINTMENTS = T.StructType(
 
 ALTERATION_COMPLETIONS = T.StructType([T.StructField("fix_id", T.LongType()), T.StructField("finished_on", T.DateType())])
 
+RENTAL_EVENTS = T.StructType(
+    [
+        T.StructField("event_id", T.LongType()),
+        T.StructField("rental_id", T.LongType()),
+        T.StructField("action", T.StringType()),
+        T.StructField("happened_at", T.TimestampNTZType()),
+    ]
+)
+
+APPOINTMENT_CHANGES = T.StructType(
+    [
+        T.StructField("change_id", T.LongType()),
+        T.StructField("studio_id", T.LongType()),
+        T.StructField("turn_date", T.DateType()),
+        T.StructField("turn_minute", T.IntegerType()),
+        T.StructField("bride_id", T.LongType()),
+        T.StructField("turn_type", T.StringType()),
+        T.StructField("changed_at", T.TimestampNTZType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "brides": BRIDES,
     "dresses": DRESSES,
@@ -95,6 +116,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "rentals": RENTALS,
     "appointments": APPOINTMENTS,
     "alteration_completions": ALTERATION_COMPLETIONS,
+    "rental_events": RENTAL_EVENTS,
+    "appointment_changes": APPOINTMENT_CHANGES,
 }
 
 # The key column of each table, in the order the tables are reported.

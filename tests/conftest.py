@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["brides", "dresses", "seamstresses", "alterations", "alteration_requests", "rentals", "appointments", "alteration_completions"]
+TABLES = ["brides", "dresses", "seamstresses", "alterations", "alteration_requests", "rentals", "appointments", "alteration_completions", "rental_events", "appointment_changes"]
 
 
 def data_root() -> str:

@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 
 from atelier import jobs
-from atelier.plans import booking, calendar, catalog, movements, quality, revenue, routing, weddings
+from atelier.plans import booking, calendar, catalog, movements, quality, registrations, revenue, routing, substitutes, weddings
 from atelier.sources import ingest, inventory
-from atelier.streaming import intake
+from atelier.streaming import changes, intake
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 
@@ -61,6 +61,10 @@ CASES = {
     "stream_intake_daily_counts": (jobs.stream_intake_daily_counts, intake.INTAKE_DAILY_COUNTS_SQL),
     "stream_late_requests": (jobs.stream_late_requests, routing.LATE_ALTERATION_REQUESTS_SQL),
     "stream_rental_revenue": (jobs.stream_rental_revenue, revenue.REVENUE_BY_YEAR_MONTH_SQL),
+    "stream_rental_handovers": (jobs.stream_rental_handovers, changes.RENTAL_HANDOVERS_SQL),
+    "stream_calendar_changes": (jobs.stream_calendar_changes, changes.CALENDAR_CHANGES_SQL),
+    "substitute_dresses": (jobs.substitute_dresses, substitutes.SUBSTITUTE_DRESSES_SQL),
+    "merge_bride_registrations": (jobs.merge_bride_registrations, registrations.MERGE_BRIDE_REGISTRATIONS_SQL),
     "seamstress_backlog": (jobs.seamstress_backlog, routing.SEAMSTRESS_BACKLOG_SQL),
     "dress_turnaround": (jobs.dress_turnaround, catalog.DRESS_TURNAROUND_SQL),
     "wedding_readiness": (jobs.wedding_readiness, weddings.WEDDING_READINESS_SQL),
