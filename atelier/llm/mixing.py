@@ -16,6 +16,7 @@ from atelier.llm.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 PLACES = 4096
+SHARES = 64
 STEPS, TOLERANCE = 50, 1e-9
 
 
@@ -106,5 +107,8 @@ def mix_sources(documents: DataFrame, *, cap: float = 3.0, prior: str = "1.0") -
     sized = stored(documents.select("doc_id", F.struct("source").alias("group"), size.alias("size"), F.expr(prior).cast("double").alias("prior")))
     sources = stored(sized.groupBy("group").agg(F.sum("size").alias("words")))
     multipliers = balance(sized, cyclic_targets(sources, cap=cap), cap=cap).join(sources, "group")
-    rated = sized.join(multipliers, "group").withColumn("rate", _rate(cap))
+    # A large source meets its multiplier in many shares, not in one task.
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(SHARES)).cast("int").alias("share")
+    shared = multipliers.select("*", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share"))
+    rated = sized.select("*", share).join(shared, ["group", "share"]).drop("share").withColumn("rate", _rate(cap))
     return _round(rated).select("doc_id", "size", F.col("words").alias("source_size"), "target", F.col("taken").cast("long").alias("taken"))
