@@ -1,4 +1,4 @@
-"""Declared schemas of the seven salon tables.
+"""Declared schemas of the salon tables.
 
 Every job reads its inputs with these schemas, so a renamed column or a changed
 type is caught when the table is opened instead of surfacing as wrong results.
