@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from atelier.functions.sql import register_sql_functions as _register
-from atelier.plans import booking, calendar, catalog, estimates, movements, quality, registrations, revenue, routing, substitutes, weddings
+from atelier.plans import booking, calendar, catalog, estimates, movements, nightly, quality, registrations, revenue, routing, substitutes, weddings
 from atelier.plans.settings import SNAPSHOT_RUN, DailyRun
 from atelier.sources import ingest, inventory
 from atelier.sources.schemas import ALTERATIONS, APPOINTMENTS
@@ -371,12 +371,12 @@ def calendar_extension(spark: SparkSession, base_dir: str, run: DailyRun = SNAPS
 BOOKING_COLUMNS = ["bride_id", "studio_id", "target_date", "turn_date", "turn_minute", "generated"]
 
 
-def _store_bookings(spark: SparkSession, s: Salon, run: DailyRun, out: str | None, booked: DataFrame) -> DataFrame:
+def _store_bookings(spark: SparkSession, appointments: DataFrame, run: DailyRun, out: str | None, booked: DataFrame) -> DataFrame:
     """Write the bookings and the calendar that follows from them; returns the bookings as stored."""
     target = out or fresh_location(spark, "pickups")
     stored = _save(booked.select(*BOOKING_COLUMNS), f"{target}/bookings")
-    start = booking.extension_start(stored, s.appointments, run.today)
-    _save(booking.apply_bookings(s.appointments, stored, start), f"{target}/calendar", APPOINTMENTS)
+    start = booking.extension_start(stored, appointments, run.today)
+    _save(booking.apply_bookings(appointments, stored, start), f"{target}/calendar", APPOINTMENTS)
     return stored
 
 
@@ -384,7 +384,7 @@ def book_pickup(spark: SparkSession, base_dir: str, run: DailyRun = SNAPSHOT_RUN
     """Book the pending bride with the latest target; writes the updated calendar."""
     s = Salon(spark, base_dir)
     request = booking.latest_request(s.brides, s.appointments, run.lead_days)
-    return _store_bookings(spark, s, run, out, booking.book_one(request, s.appointments, run.today)[0])
+    return _store_bookings(spark, s.appointments, run, out, booking.book_one(request, s.appointments, run.today)[0])
 
 
 def book_chosen_pickup(
@@ -393,7 +393,7 @@ def book_chosen_pickup(
     """Book the bride the front desk names (``run.bride_id``); writes the updated calendar."""
     s = Salon(spark, base_dir)
     request = booking.chosen_request(s.brides, run.bride_id, run.lead_days)
-    return _store_bookings(spark, s, run, out, booking.book_one(request, s.appointments, run.today)[0])
+    return _store_bookings(spark, s.appointments, run, out, booking.book_one(request, s.appointments, run.today)[0])
 
 
 def book_all_pickups(
@@ -402,7 +402,28 @@ def book_all_pickups(
     """Book every pending bride with an upcoming wedding; writes the updated calendar."""
     s = Salon(spark, base_dir)
     requests = booking.upcoming_requests(s.brides, s.appointments, run.as_of, run.lead_days)
-    return _store_bookings(spark, s, run, out, booking.book_requests(requests, s.appointments, run.today)[0]).drop("generated")
+    return _store_bookings(spark, s.appointments, run, out, booking.book_requests(requests, s.appointments, run.today)[0]).drop("generated")
+
+
+def nightly_studio_run(spark: SparkSession, base_dir: str, run: DailyRun = SNAPSHOT_RUN, out: str | None = None) -> DataFrame:
+    """The chain's nightly job; returns each studio's figures for the day.
+
+    Refreshes the calendar, books pending pickups in it, lists the day's movements
+    and assigns new alterations. Writes, under ``out`` (a new location by default),
+    ``calendar``, ``bookings``, ``movements`` and, in ``fixes``, ``alterations``,
+    ``assigned`` and ``rejected``.
+    """
+    s = Salon(spark, base_dir)
+    target = out or fresh_location(spark, "nightly")
+    refreshed = refresh_appointment_calendar(spark, base_dir, run, f"{target}/refreshed")
+    requests = booking.upcoming_requests(s.brides, refreshed, run.as_of, run.lead_days)
+    booked = _store_bookings(spark, refreshed, run, target, booking.book_requests(requests, refreshed, run.today)[0])
+    slots = spark.read.schema(APPOINTMENTS).parquet(f"{target}/calendar")
+    listed = _save(movements.daily_movements(s.brides, s.rentals, slots, run.today, run.overdue_min_days), f"{target}/movements")
+    assigned = assign_alterations(spark, base_dir, f"{target}/fixes")
+    named = s.alteration_requests.select("fix_id", "bride_id").distinct()
+    rejected = spark.read.parquet(f"{target}/fixes/rejected").select("fix_id").join(named, "fix_id")
+    return nightly.studio_figures(s.brides, s.appointments, slots, booked, listed, assigned, rejected)
 
 
 def studio_pickup_capacity(spark: SparkSession, base_dir: str, run: DailyRun = SNAPSHOT_RUN) -> DataFrame:
