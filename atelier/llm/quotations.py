@@ -37,15 +37,21 @@ def passages(messages: DataFrame) -> DataFrame:
 def replies(messages: DataFrame) -> DataFrame:
     """``(message_id, reply_to)`` for each of ``messages(message_id, mailbox, sent, text)`` that quotes an earlier one.
 
-    A passage belongs to the first message of the mailbox that has it as its own
-    words, so each quotation has one source, however common its text. The nearest
-    quote level with a known source decides, then the number of passages, then
-    the later message.
+    A quoted passage comes from the latest message before the reply, in the same
+    mailbox, that has it as its own words, so each quotation has one source,
+    however common its text. The nearest quote level with a known source decides.
+    Within it the source of the rarest passage wins, by the number of earlier
+    messages that have it, so greetings and signatures count only between sources
+    that are otherwise equal; then the later message.
     """
-    found = stored(passages(messages).join(messages.select("message_id", "mailbox", "sent"), "message_id"))
-    source = found.where("level = 0").groupBy("mailbox", "hash").agg(F.min(F.struct("sent", "message_id")).alias("source"))
-    quoted = found.where("level > 0").join(source, ["mailbox", "hash"]).where("source.sent < sent")
-    counted = quoted.groupBy("message_id", "level", "source").agg(F.count("*").alias("shared"))
+    found = passages(messages).distinct().join(messages.select("message_id", "mailbox", "sent").where("sent IS NOT NULL"), "message_id")
+    own = F.col("level") == 0
+    # Of messages sent together, those that quote come first and so don't see the others.
+    before = Window.partitionBy("mailbox", "hash").orderBy("sent", own, "message_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    source = F.last(F.when(own, F.struct("sent", "message_id")), ignorenulls=True).over(before)
+    quoted = found.select("message_id", "level", source.alias("source"), F.count(F.when(own, 1)).over(before).alias("owners")).where("level > 0 AND source IS NOT NULL")
+    # Arrays compare item by item, so the rarest passages decide first.
+    counted = quoted.groupBy("message_id", "level", "source").agg(F.sort_array(F.collect_list(-F.col("owners")), asc=False).alias("shared"))
     best = F.max(F.struct(-F.col("level"), "shared", "source.sent", F.col("source.message_id").alias("reply_to")))
     return counted.groupBy("message_id").agg(best.alias("best")).select("message_id", "best.reply_to")
 

@@ -71,3 +71,18 @@ def test_conversations_from_quotes(spark):
         8: (8, 0, None, ""),
     }
     assert link_conversations(spark.createDataFrame([], MAIL)).count() == 0
+
+
+def test_repeated_greetings_and_signatures(spark):
+    # Made-up mail.
+    mail = [
+        (1, 1, 1, "Hi all\n\nThe hall is booked.\n\nBest, Ann"),
+        (2, 1, 2, "> The hall is booked.\nYes."),
+        (5, 1, 5, "Hi all\n\nThe band has cancelled.\n\nBest, Ann"),
+        (6, 1, 6, "> Hi all\n>\n> The band has cancelled.\n>\n> Best, Ann\nOh no."),
+        (7, 1, 7, "> Hi all\n>\n> The hall is booked.\n>\n> Best, Ann\nGood."),
+        (8, 1, 8, "> The band has cancelled.\nYes."),
+        (9, 1, 9, "> Yes.\nThen we need another."),
+    ]
+    found = link_conversations(spark.createDataFrame(mail, "message_id long, mailbox long, sent long, text string"))
+    assert {r["message_id"]: r["reply_to"] for r in found.collect()} == {1: None, 2: 1, 5: None, 6: 5, 7: 1, 8: 5, 9: 8}
