@@ -66,7 +66,8 @@ def link_conversations(messages: DataFrame) -> DataFrame:
     above it: ordering by it puts every message behind the one it answers),
     ``reply_to`` and ``text`` without quoted lines. A message without a known
     quotation, a null text or a null ``sent`` begins a conversation; a null text
-    stays null. An empty table gives an empty result.
+    stays null. Messages with a null ``mailbox`` share one mailbox of their own. An
+    empty table gives an empty result.
     """
     first = F.min(F.struct("sent", "text", "mailbox")).alias("m")
     texts = messages.selectExpr("message_id", "mailbox", "sent", "string(text) AS text").where("message_id IS NOT NULL")

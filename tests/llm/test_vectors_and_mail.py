@@ -86,3 +86,10 @@ def test_repeated_greetings_and_signatures(spark):
     ]
     found = link_conversations(spark.createDataFrame(mail, "message_id long, mailbox long, sent long, text string"))
     assert {r["message_id"]: r["reply_to"] for r in found.collect()} == {1: None, 2: 1, 5: None, 6: 5, 7: 1, 8: 5, 9: 8}
+
+
+def test_messages_without_a_mailbox_share_one(spark):
+    # Made-up mail.
+    mail = [(1, None, 1, "Is it done?"), (2, None, 2, "> Is it done?\nYes."), (3, 1, 3, "> Is it done?\nNo.")]
+    found = link_conversations(spark.createDataFrame(mail, "message_id long, mailbox long, sent long, text string"))
+    assert {r["message_id"]: r["reply_to"] for r in found.collect()} == {1: None, 2: 1, 3: None}
