@@ -22,6 +22,8 @@ from atelier.llm.vectors import matrix, packed, query_blocks, search, shards_for
 NEIGHBOURS = 20
 PASSES, SETTLED = 8, 0.02
 ENTRIES, BEAM, EXPANDED = 64, 96, 4
+#: A walk looks at a fixed number of nodes, so it finds less in larger graphs.
+GRAPH_ROWS = 1 << 13
 _CHUNK = 256
 LISTS = "part long, node int, neighbours array<int>, changed long"
 
@@ -75,7 +77,7 @@ def _improve(_: tuple, vectors: pa.Table, hops: pa.Table) -> pa.Table:
 
 def neighbour_graph(vectors: DataFrame, rows: int) -> tuple[DataFrame, DataFrame]:
     """Shards of ``vectors`` with numbered nodes, and each node's list of near nodes."""
-    part = F.pmod(F.xxhash64("vec_id"), F.lit(shards_for(rows))).cast("long")
+    part = F.pmod(F.xxhash64("vec_id"), F.lit(shards_for(rows, GRAPH_ROWS))).cast("long")
     place = Window.partitionBy("part").orderBy("vec_id")
     nodes = stored(vectors.withColumn("part", part).withColumn("node", (F.row_number().over(place) - 1)))
     sizes = nodes.groupBy("part").agg(F.count("*").alias("size"))

@@ -21,8 +21,8 @@ def usable(vectors: DataFrame, *, nonzero: bool = False) -> DataFrame:
     return rows.where(F.exists("embedding", lambda x: x != 0)) if nonzero else rows
 
 
-def shards_for(rows: int) -> int:
-    return max(LEAST_SHARDS, -(-rows // SHARD_ROWS))
+def shards_for(rows: int, shard_rows: int = SHARD_ROWS) -> int:
+    return max(LEAST_SHARDS, -(-rows // shard_rows))
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

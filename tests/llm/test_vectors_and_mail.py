@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from atelier.llm.inner_products import largest_inner_products
+from atelier.llm import nearest_neighbours as graph_search
 from atelier.llm.nearest_neighbours import nearest_neighbours
 from atelier.llm.quotations import link_conversations
 
@@ -40,6 +41,21 @@ def test_neighbours_are_nearly_all_found(vectors):
     assert len(hits) >= 0.9 * len(found)
 
 
+def test_walk_finds_neighbours_in_a_full_shard():
+    size = graph_search.GRAPH_ROWS
+    rows = np.random.default_rng(3).normal(size=(size, 64)).astype(np.float32)
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    links = np.empty((size, graph_search.NEIGHBOURS), np.int64)
+    for begin in range(0, size, 512):
+        near = rows[begin : begin + 512] @ rows.T
+        near[np.arange(len(near)), np.arange(begin, begin + len(near))] = -np.inf
+        links[begin : begin + 512] = np.argpartition(-near, graph_search.NEIGHBOURS, axis=1)[:, : graph_search.NEIGHBOURS]
+    queries = np.random.default_rng(4).normal(size=(200, 64)).astype(np.float32)
+    best = np.argsort(-(queries @ rows.T), axis=1)[:, :5]
+    reached = graph_search._walk(queries, rows, graph_search._both_ways(links))
+    assert np.mean([np.isin(b, r).mean() for b, r in zip(best, reached)]) >= 0.9
+
+
 @pytest.mark.parametrize("search", [largest_inner_products, nearest_neighbours])
 def test_few_or_no_vectors(vectors, search):
     few = vectors.where("vec_id < 3")
