@@ -18,8 +18,14 @@ from atelier.llm.storage import stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Set each document's language to the one found, and drop those without any letter."""
-    found = languages.identify(docs, languages.train(docs)).where(F.col("lang_pred") != languages.UNDETERMINED)
+    """Set each document's language to the one found, and drop those without any letter.
+
+    If no document has a language to learn from, the others keep theirs unchanged.
+    """
+    model = languages.train(docs)
+    if not model.langs:
+        return docs.where(F.col("doc_id").isNotNull() & F.col("text").cast("string").rlike(r"\p{L}"))
+    found = languages.identify(docs, model).where(F.size("languages") > 0)
     found = found.groupBy("doc_id").agg(F.min("lang_pred").alias("lang"))
     return docs.drop("lang").join(found, "doc_id").select(docs.columns)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -32,3 +33,10 @@ def test_repeated_rows(spark, documents):
     assert sorted(r["doc_id"] for r in named.collect()) == [0, 1, 2, last, last]
     single = corpus_pipeline.drop_near_duplicates(spark, documents, "")
     assert sorted(r["doc_id"] for r in single.collect()) == [0, 3, 4, 5, 6, last]
+
+
+def test_documents_without_any_language_are_kept(spark, documents):
+    unlabelled = documents.withColumn("lang", F.lit(None).cast("string"))
+    found = corpus_pipeline.identify_language(spark, unlabelled, "").collect()
+    last = documents.count() - 2
+    assert sorted((r["doc_id"], r["lang"]) for r in found) == [(0, None), (1, None), (2, None), (last, None), (last, None)]
