@@ -146,6 +146,20 @@ def personal_data(documents: DataFrame) -> DataFrame:
     return documents.selectExpr("doc_id", "string(text) AS text").mapInArrow(_search, f"doc_id long, spans {SPANS}, masked string")
 
 
+def mask_texts(documents: DataFrame) -> DataFrame:
+    """``documents`` with personal data in ``text`` replaced by its kind; all rows and other columns stay as they are."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.schema.get_field_index("text")
+            masked = [mask(text, find_spans(text)) if text else text for text in batch.column(at).to_pylist()]
+            columns = [*batch.columns[:at], pa.array(masked, batch.schema.field(at).type), *batch.columns[at + 1 :]]
+            yield pa.RecordBatch.from_arrays(columns, schema=batch.schema)
+
+    documents = documents.withColumn("text", F.col("text").cast("string"))
+    return documents.mapInArrow(run, documents.schema)
+
+
 def of_kinds(spans: str, *kinds: str) -> Column:
     """The spans of a column that are of the given kinds."""
     return F.filter(spans, lambda s: s["kind"].isin(*kinds))

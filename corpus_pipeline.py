@@ -3,6 +3,9 @@
 Each stage takes a session, the documents that the stage before kept, and the
 folder of tables. All but the last return documents with their columns. Rows that
 repeat a ``doc_id`` stay until near-duplicate removal, which keeps one of them.
+Language identification, near-duplicate removal and source mixing tell documents
+apart by ``doc_id`` and leave out rows where it is null; the personal data stage
+and packing treat such rows like any other.
 """
 
 from __future__ import annotations
@@ -38,10 +41,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
-    found = personal_data.personal_data(docs).where(F.size("spans") > 0).select("doc_id", "masked").dropDuplicates(["doc_id"])
-    text = F.coalesce(found["masked"], docs["text"])
-    changed = {"text": text.alias("text"), "n_chars": F.length(text).cast("long").alias("n_chars")}
-    return docs.join(found, "doc_id", "left").select([changed.get(c, docs[c]) for c in docs.columns])
+    masked = personal_data.mask_texts(docs)
+    return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

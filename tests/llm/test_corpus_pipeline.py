@@ -40,3 +40,15 @@ def test_documents_without_any_language_are_kept(spark, documents):
     found = corpus_pipeline.identify_language(spark, unlabelled, "").collect()
     last = documents.count() - 2
     assert sorted((r["doc_id"], r["lang"]) for r in found) == [(0, None), (1, None), (2, None), (last, None), (last, None)]
+
+
+def test_rows_without_an_id(spark, documents):
+    nameless = documents.where("doc_id = 2").withColumn("doc_id", F.lit(None).cast("long")).withColumn("lang", F.lit("en"))
+    rows = documents.where("doc_id = 1").union(nameless)
+    masked = corpus_pipeline.mask_personal_data(spark, rows, "").where("doc_id IS NULL").collect()
+    assert [(r["text"], r["n_chars"]) for r in masked] == [(f"{SENTENCE} [EMAIL]", len(SENTENCE) + 8)]
+    assert corpus_pipeline.pack(spark, rows, "").where("doc_id IS NULL").count() > 0
+    for stage in (corpus_pipeline.identify_language, corpus_pipeline.drop_near_duplicates, corpus_pipeline.mix_sources):
+        assert {r["doc_id"] for r in stage(spark, rows, "").collect()} == {1}
+    unlabelled = rows.withColumn("lang", F.lit(None).cast("string"))
+    assert {r["doc_id"] for r in corpus_pipeline.identify_language(spark, unlabelled, "").collect()} == {1}
