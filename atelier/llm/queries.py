@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atelier.llm import inner_products, languages, mixing, near_duplicates, nearest_neighbours, packing, personal_data, repeated_passages, token_files
+from atelier.llm import inner_products, languages, mixing, near_duplicates, nearest_neighbours, packing, personal_data, repeated_passages, token_files, whitening
 from atelier.sources.tables import table_path
 from atelier.sources.workspace import fresh_location
 
@@ -77,3 +77,9 @@ def largest_products(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors with the largest integer inner product for every fiftieth one, exactly."""
     vectors = table(spark, folder, "embeddings")
     return inner_products.largest_inner_products(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector along the eight main directions of the table, with equal variance in each."""
+    found = whitening.whiten(table(spark, folder, "embeddings"), components=8, scale=1024, offset=100000)
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
