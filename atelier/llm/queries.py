@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atelier.llm import inner_products, languages, mixing, near_duplicates, nearest_neighbours, packing, personal_data, repeated_passages, token_files, whitening
+from atelier.llm import inner_products, languages, mixing, near_duplicates, nearest_neighbours, packing, personal_data, repeated_passages, sharding, token_files, whitening
 from atelier.sources.tables import table_path
 from atelier.sources.workspace import fresh_location
 
@@ -83,3 +83,9 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector along the eight main directions of the table, with equal variance in each."""
     found = whitening.whiten(table(spark, folder, "embeddings"), components=8, scale=1024, offset=100000)
     return found.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in forty shards of nearly equal bytes. Adding a shard would move documents between all of them."""
+    placed = sharding.assign_shards(table(spark, folder, "documents"), shards=40)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int").alias("shard"), "slot", F.lit(None).cast("int").alias("grown_shard"))
