@@ -132,3 +132,18 @@ def identify(documents: DataFrame, model: LanguageModel, *, penalty: float = 3.0
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score", "languages"])
 
     return documents.selectExpr("doc_id", "string(text) AS text").mapInArrow(run, RESULT)
+
+
+def name_languages(documents: DataFrame, model: LanguageModel, *, penalty: float = 3.0) -> DataFrame:
+    """``documents`` with the main language of each text in ``lang``, without those that have no letter; all else stays as it is."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [model.mixture(text, penalty) for text in batch.column("text").to_pylist()]
+            at = batch.schema.get_field_index("lang")
+            named = pa.array([languages[0][0] if languages else None for languages in found], batch.schema.field(at).type)
+            columns = [*batch.columns[:at], named, *batch.columns[at + 1 :]]
+            yield pa.RecordBatch.from_arrays(columns, schema=batch.schema).filter(named.is_valid())
+
+    documents = documents.withColumn("text", F.col("text").cast("string")).withColumn("lang", F.col("lang").cast("string"))
+    return documents.mapInArrow(run, documents.schema)

@@ -1,10 +1,12 @@
 """Mixing sources to target weights by entropy balancing.
 
-Document rates stay as close as possible, in relative entropy over words, to
-their starting rates while every source reaches its target number of words. The
-solution tilts each rate exponentially by its source's multiplier in the dual
-problem, up to the largest rate allowed, and Newton steps over the whole corpus
-find the multipliers. The rates are then rounded to copies.
+The rates at which documents are taken stay as close as possible, in relative
+entropy over documents, to their starting rates while every source reaches its
+target number of words. The solution tilts each rate by the exponential of the
+document's size times its source's multiplier in the dual problem, up to the
+largest rate allowed, and Newton steps over the whole corpus find the multipliers.
+So a source that must grow repeats its long documents first, and one that must
+shrink keeps its short ones. The rates are then rounded to copies.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from atelier.llm.storage import stored
 WORD = r"[^\x20\x09-\x0D]+"
 PLACES = 4096
 SHARES = 64
-STEPS, TOLERANCE = 50, 1e-9
+STEPS, TOLERANCE = 100, 1e-9
 
 
 def cyclic_targets(sources: DataFrame, *, weights: int = 3, cap: float = 3.0) -> DataFrame:
@@ -39,31 +41,41 @@ def cyclic_targets(sources: DataFrame, *, weights: int = 3, cap: float = 3.0) ->
 
 
 def _rate(cap: float) -> Column:
-    return F.least(F.lit(cap), F.col("prior") * F.col("multiplier"))
+    """``prior * exp(multiplier * size)``, at most ``cap``; the exponent is limited first, as it may be huge."""
+    most = F.log(F.lit(cap) / F.col("prior"))
+    return F.when(F.col("multiplier") * F.col("size") >= most, F.lit(cap)).otherwise(F.col("prior") * F.exp(F.least(F.col("multiplier") * F.col("size"), most)))
 
 
 def balance(rows: DataFrame, targets: DataFrame, *, cap: float = 3.0) -> DataFrame:
     """Multipliers by which the groups of ``rows(group, size, prior)`` reach ``targets(group, target)``.
 
-    ``multiplier`` is the exponential of the group's dual variable. The words a
-    group gives rise ever more slowly with it, so Newton steps from zero approach
-    the solution from below and never pass it. A target beyond ``cap`` times the
-    group's words ends at the cap.
+    ``multiplier`` is the group's dual variable: its documents get the rate
+    ``prior * exp(multiplier * size)``, at most ``cap``. The words that a group gives
+    rise with it, and their shortfall is the gradient of the dual. Newton steps that
+    would leave the range known to hold the solution halve that range instead. A
+    target of ``cap`` times the group's words or more ends at the cap.
     """
-    cells = stored(rows.groupBy("group", "prior").agg(F.sum("size").alias("size")).join(targets, "group"))
-    state = cells.select("group", "target").distinct().withColumn("multiplier", F.lit(0.0)).checkpoint()
-    free = F.col("prior") * F.col("multiplier") < cap
+    cells = stored(rows.where("size > 0").groupBy("group", "size", "prior").agg(F.count("*").alias("n")))
+    full = F.max(F.log(F.lit(cap) / F.col("prior")) / F.col("size"))
+    ranges = cells.groupBy("group").agg(F.sum(F.col("n") * F.col("size")).alias("words"), F.greatest(full, F.lit(0.0)).alias("high"))
+    start = F.when(F.col("target") >= F.lit(cap * (1 - TOLERANCE)) * F.col("words"), F.col("high")).otherwise(0.0)
+    state = targets.join(ranges, "group").select("group", "target", start.alias("multiplier"), F.lit(None).cast("double").alias("low"), "high").checkpoint()
+    given, slope = F.col("n") * F.col("size") * F.col("rate"), F.when(F.col("rate") < cap, F.col("n") * F.col("size") * F.col("size") * F.col("rate")).otherwise(0.0)
     for _ in range(STEPS):
-        sums = cells.drop("target").join(state, "group").groupBy("group", "target", "multiplier").agg(
-            F.sum(F.col("size") * _rate(cap)).alias("given"), F.sum(F.when(free, F.col("size") * F.col("prior")).otherwise(0.0)).alias("slope")
-        )
-        short = F.col("target") - F.col("given")
-        open_ = (short > TOLERANCE * F.col("target")) & (F.col("slope") > 0)
-        state = sums.select("group", "target", (F.col("multiplier") + F.when(open_, short / F.col("slope")).otherwise(0.0)).alias("multiplier"), open_.alias("moved")).checkpoint()
+        rated = cells.join(state, "group").withColumn("rate", _rate(cap))
+        short = F.col("target") - F.sum(given)
+        sums = rated.groupBy("group", "target", "multiplier", "low", "high").agg(short.alias("short"), F.sum(slope).alias("slope"))
+        sums = sums.withColumn("low", F.when(F.col("short") > 0, F.col("multiplier")).otherwise(F.col("low"))).withColumn("high", F.when(F.col("short") < 0, F.col("multiplier")).otherwise(F.col("high")))
+        newton = F.col("multiplier") + F.try_divide("short", "slope")
+        inside = (newton > F.coalesce("low", F.lit(float("-inf")))) & (newton < F.col("high"))
+        middle = (F.coalesce("low", 2 * F.col("high") - 1) + F.col("high")) / 2
+        moved = F.abs("short") > TOLERANCE * F.col("target")
+        step = F.when(~moved, F.col("multiplier")).when(inside, newton).otherwise(middle)
+        state = sums.select("group", "target", step.alias("multiplier"), "low", "high", moved.alias("moved")).checkpoint()
         if state.where("moved").isEmpty():
             break
         state = state.drop("moved")
-    return state.select("group", "target", "multiplier")
+    return targets.join(state.select("group", "multiplier"), "group", "left").select("group", "target", F.coalesce("multiplier", F.lit(0.0)).alias("multiplier"))
 
 
 def _round(rated: DataFrame) -> DataFrame:

@@ -212,3 +212,25 @@ def near_duplicates(documents: DataFrame, *, shingle_words: int = 5, similarity_
     return signed.drop("signature").join(found, ["n_shingles", "low", "high"], "left").select(
         "doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id"), component.alias("component_id"), (F.col("doc_id") == component).alias("kept")
     )
+
+
+def without_near_duplicates(documents: DataFrame, *, shingle_words: int = 5, similarity_percent: int = 80) -> DataFrame:
+    """``documents`` with one row of each group of near duplicates, and without rows that have no ``doc_id``.
+
+    Of rows that repeat an id one stays. Only the texts that may have to go are
+    moved: a bitmap tells most of the others.
+    """
+    found = near_duplicates(documents, shingle_words=shingle_words, similarity_percent=similarity_percent)
+    found = stored(found.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("rows"), F.max("kept").alias("kept")))
+    doubtful = found.where("rows > 1 OR NOT kept")
+    cells = cells_for(doubtful.count())
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(cells))
+    bits = documents.sparkSession.sparkContext.broadcast(bitmap(doubtful.select(cell.alias("cell")), cells))
+
+    @F.arrow_udf("boolean")
+    def marked(cell: pa.Array) -> pa.Array:
+        return pa.array(holds(bits.value, cell.to_numpy()))
+
+    named = documents.where("doc_id IS NOT NULL")
+    chosen = named.where(marked(cell)).join(found.where("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return named.where(~marked(cell)).unionByName(chosen.select(documents.columns))

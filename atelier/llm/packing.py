@@ -26,9 +26,11 @@ ROWS = 2048
 
 
 class Piece(NamedTuple):
+    """Part of a document; ``ids`` is a view, so cutting copies nothing."""
+
     doc_id: int
     start: int
-    ids: bytes
+    ids: memoryview
     doc_tokens: int
 
     @property
@@ -126,7 +128,7 @@ def _pack(tokenizer: str, capacity: int, end_id: int):
         encode = word_encoder(tokenizer).encode
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.binary())):
-                ids = encode(text.as_py()) + end
+                ids = memoryview(encode(text.as_py()) + end)
                 yield Piece(doc_id, 0, ids, len(ids) // 4)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,7 +142,7 @@ def _pack(tokenizer: str, capacity: int, end_id: int):
         for number, pieces in enumerate(harmonic_sequences(documents(batches), capacity)):
             offset = 0
             for p in pieces:
-                rows.append((p.doc_id, p.start, p.length, p.ids, p.doc_tokens, first + number, offset))
+                rows.append((p.doc_id, p.start, p.length, bytes(p.ids), p.doc_tokens, first + number, offset))
                 offset += p.length
             if len(rows) >= ROWS:
                 yield batch()

@@ -172,5 +172,31 @@ def test_mix_meets_its_targets(documents, prior):
     assert abs(groups["target"].sum() - rows["size"].sum()) < 1e-6
 
 
+def test_balance_equals_another_solver(spark):
+    rng = np.random.default_rng(4)
+    sizes = {name: rng.integers(0, 400, n) for name, n in (("a", 300), ("b", 50), ("c", 20), ("none", 3))}
+    sizes["none"][:] = 0
+    aims = {"a": 0.3, "b": 1.7, "c": 3.0, "none": 0.0}
+    rows = spark.createDataFrame([(name, int(s), 1.0) for name in sizes for s in sizes[name]], "group string, size long, prior double")
+    targets = spark.createDataFrame([(name, float(share * sizes[name].sum())) for name, share in aims.items()], "group string, target double")
+    found = {r["group"]: r["multiplier"] for r in mixing.balance(rows, targets).collect()}
+    assert found["none"] == 0
+    for name in "ab":
+        low, high = -10.0, 10.0
+        for _ in range(200):
+            middle = (low + high) / 2
+            given = (sizes[name] * np.minimum(3, np.exp(np.minimum(middle * sizes[name], 5)))).sum()
+            low, high = (middle, high) if given < aims[name] * sizes[name].sum() else (low, middle)
+        assert found[name] == pytest.approx(low, rel=1e-6)
+    assert (np.exp(np.minimum(found["c"] * sizes["c"][sizes["c"] > 0], 5)) >= 3 - 1e-6).all()
+
+
+def test_long_documents_are_repeated_first(spark):
+    rows = [(i, " ".join(["w"] * (5 if i % 2 else 200)), "grows" if i < 200 else "shrinks", "", 0) for i in range(1200)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA)).toPandas()
+    share = (mixed["taken"] / mixed["size"]).groupby([mixed["doc_id"] < 200, mixed["size"]]).mean()
+    assert share[True][200] != pytest.approx(share[True][5], abs=0.1)
+
+
 def test_mix_of_nothing(empty):
     assert mixing.mix_sources(empty).count() == 0
