@@ -28,15 +28,12 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     model = languages.train(docs)
     if not model.langs:
         return docs.where(F.col("doc_id").isNotNull() & F.col("text").cast("string").rlike(r"\p{L}"))
-    found = languages.identify(docs, model).where(F.size("languages") > 0)
-    found = found.groupBy("doc_id").agg(F.min("lang_pred").alias("lang"))
-    return docs.drop("lang").join(found, "doc_id").select(docs.columns)
+    return languages.name_languages(docs.where("doc_id IS NOT NULL"), model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group that shares 80% of its five-word shingles."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    return near_duplicates.without_near_duplicates(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
