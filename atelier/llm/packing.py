@@ -22,7 +22,7 @@ from atelier.llm.tokens import word_encoder
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 CLASSES = 64
 WAITING = 256
-ROWS = 2048
+ROWS = 512
 
 
 class Piece(NamedTuple):

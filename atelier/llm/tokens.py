@@ -7,7 +7,6 @@ and never joins characters across it, as word-level BPE does.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable
 from functools import lru_cache
 
@@ -37,7 +36,7 @@ class WordEncoder:
         self.mark = self._ids(_MARK)
         if len(self.mark) != 1 or not np.array_equal(self._ids(f"a \n {_MARK}\tb"), np.concatenate([self._ids("a"), self.mark, self._ids("b")])):
             raise ValueError(f"{path}: its token ids depend on the white space between words")
-        suffix = json.loads(self.tokenizer.to_str())["model"].get("end_of_word_suffix")
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         vocabulary = self.tokenizer.get_vocab()
         #: Whether a token ends a word; such tokens part words of letters without a mark.
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
