@@ -20,11 +20,17 @@ from atelier.llm.queries import table, tokenizer_file
 from atelier.llm.storage import stored
 
 
+def _few_texts_at_once(spark: SparkSession) -> None:
+    """Hand Python workers batches of a thousand rows, as texts can be long. The session keeps this setting."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Set each document's language to the one found, and drop those without any letter.
 
     If no document has a language to learn from, the others keep theirs unchanged.
     """
+    _few_texts_at_once(spark)
     model = languages.train(docs)
     if not model.langs:
         return docs.where(F.col("doc_id").isNotNull() & F.col("text").cast("string").rlike(r"\p{L}"))
@@ -33,11 +39,13 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group that shares 80% of its five-word shingles."""
+    _few_texts_at_once(spark)
     return near_duplicates.without_near_duplicates(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
+    _few_texts_at_once(spark)
     masked = personal_data.mask_texts(docs)
     return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
@@ -50,6 +58,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack the documents' tokens into sequences of 4096."""
+    _few_texts_at_once(spark)
     return packing.pack_sequences(docs, tokenizer_file())
 
 
