@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from atelier.functions.sql import register_sql_functions as _register
-from atelier.plans import booking, calendar, catalog, estimates, movements, nightly, quality, registrations, revenue, routing, substitutes, weddings
+from atelier.plans import booking, calendar, catalog, copies, estimates, history, movements, nightly, quality, registrations, revenue, routing, schedule, substitutes, weddings
 from atelier.plans.settings import SNAPSHOT_RUN, DailyRun
 from atelier.sources import ingest, inventory
 from atelier.sources.schemas import ALTERATIONS, APPOINTMENTS
@@ -90,6 +90,12 @@ def substitute_dresses(spark: SparkSession, base_dir: str, run: DailyRun = SNAPS
     return substitutes.substitute_dresses(s.rentals, s.brides, s.dresses, run.today, run.band, run.buffer_days, run.max_uses)
 
 
+def dress_copies_needed(spark: SparkSession, base_dir: str, run: DailyRun = SNAPSHOT_RUN) -> DataFrame:
+    """The copies each dress needs to serve all its weddings, and the copy that serves each rental."""
+    s = Salon(spark, base_dir)
+    return copies.dress_copies_needed(s.rentals, s.brides, run.buffer_days)
+
+
 def category_catalog_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Catalog size, prices and newest arrival per category."""
     return catalog.category_catalog_summary(Salon(spark, base_dir).dresses)
@@ -121,6 +127,12 @@ def revenue_by_studio_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return revenue.revenue_by_studio_month(s.rentals, s.dresses, s.brides)
 
 
+def revenue_drilldown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue by studio, category and wedding month, with all subtotals."""
+    s = Salon(spark, base_dir)
+    return revenue.revenue_drilldown(s.rentals, s.dresses, s.brides)
+
+
 def revenue_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue per dress category and wedding year."""
     s = Salon(spark, base_dir)
@@ -287,9 +299,23 @@ def merge_assigned_alterations(spark: SparkSession, base_dir: str, out: str | No
     return _save(merged, out or fresh_location(spark, "alterations"), ALTERATIONS)
 
 
+def alteration_schedule(spark: SparkSession, base_dir: str, run: DailyRun = SNAPSHOT_RUN) -> DataFrame:
+    """A working day for every open alteration job, those of the intake feed included."""
+    s = Salon(spark, base_dir)
+    assigned = routing.assign_alterations(s.alteration_requests, s.alterations, s.seamstresses)
+    jobs = schedule.open_jobs(routing.merge_assigned(s.alterations, assigned), s.alteration_completions, s.seamstresses)
+    return schedule.alteration_schedule(jobs, s.brides, run.today, lead_days=run.lead_days)
+
+
 # Calendar ---------------------------------------------------------------------
 
 
+def calendar_history(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Every state that each appointment slot has had, written anew and read back."""
+    s = Salon(spark, base_dir)
+    return _save(history.calendar_history(s.appointments, s.table("appointment_changes")), out or fresh_location(spark, "history"))
+
+
 def purge_old_appointments(spark: SparkSession, base_dir: str, run: DailyRun = SNAPSHOT_RUN) -> DataFrame:
     """Slots that survive the weekly purge."""
     return calendar.purge_old_appointments(Salon(spark, base_dir).appointments, run.as_of, run.keep_days)

@@ -59,6 +59,36 @@ def revenue_by_studio_month(rentals: DataFrame, dresses: DataFrame, brides: Data
     ).agg(F.sum("n").cast("long").alias("rentals"), _revenue().alias("revenue"))
 
 
+def revenue_drilldown(rentals: DataFrame, dresses: DataFrame, brides: DataFrame) -> DataFrame:
+    """Rentals, different brides and revenue for every combination of studio, category and wedding month.
+
+    ``by_studio``, ``by_category`` and ``by_month`` tell what a row is grouped by;
+    the columns of the others are null. A bride has one studio and one wedding, and
+    so differs between groups by category alone. One of her categories is marked,
+    and counting the marks counts her once where categories are pooled. All levels
+    thus add up from one pass over the rentals, without a distinct count.
+    """
+    cell = ["studio_id", "category_id", "year", "month"]
+    counts = kept_rental_counts(rentals, dresses, brides, ["bride_id", "year", "month", "studio_id"], ("studio_id",))
+    each = counts.groupBy("bride_id", *cell).agg(F.sum("n").alias("n"), _revenue().alias("revenue"))
+    marked = F.row_number().over(Window.partitionBy("bride_id").orderBy("category_id")) == 1
+    cells = each.withColumn("once", marked.cast("long")).groupBy(*cell).agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("by_kind"), F.sum("once").alias("once"), F.sum("revenue").alias("revenue")
+    )
+    day = F.struct("year", "month")
+    cube = cells.select("studio_id", "category_id", day.alias("_month"), "n", "by_kind", "once", "revenue").cube("studio_id", "category_id", "_month")
+    levels = cube.agg(
+        *[(F.grouping(c) == 0).alias(name) for c, name in (("studio_id", "by_studio"), ("category_id", "by_category"), ("_month", "by_month"))],
+        F.sum("n").alias("rentals"), F.sum("by_kind").alias("by_kind"), F.sum("once").alias("once"), F.sum("revenue").alias("revenue"),
+    )
+    # A table without rentals has no grand total either.
+    return levels.where(F.col("rentals").isNotNull()).select(
+        "by_studio", "by_category", "by_month", "studio_id", "category_id",
+        F.col("_month.year").cast("int").alias("year"), F.col("_month.month").cast("int").alias("month"),
+        F.col("rentals").cast("long").alias("rentals"), F.when(F.col("by_category"), F.col("by_kind")).otherwise(F.col("once")).alias("brides"), F.col("revenue").cast("long").alias("revenue"),
+    )
+
+
 def revenue_by_category(rentals: DataFrame, dresses: DataFrame, brides: DataFrame) -> DataFrame:
     """``category_id, year, rentals, dresses, revenue`` per dress category and wedding year."""
     counts = kept_rental_counts(rentals, dresses, brides, ["year"])
@@ -177,3 +207,15 @@ SELECT o.bride_id, any_value(b.bride_name) AS bride_name,
 FROM o LEFT JOIN dresses d ON o.dress_id = d.dress_id LEFT JOIN brides b ON o.bride_id = b.bride_id
 GROUP BY o.bride_id
 """
+
+REVENUE_DRILLDOWN_SQL = """
+WITH kept AS (
+  SELECT b.studio_id, d.category_id, year(b.event_date) AS y, month(b.event_date) AS m, r.bride_id, d.dress_price
+  FROM (SELECT DISTINCT rental_id, bride_id, dress_id FROM rentals) r
+  JOIN brides b ON b.bride_id = r.bride_id JOIN dresses d ON d.dress_id = r.dress_id WHERE b.event_date IS NOT NULL
+)
+SELECT grouping(studio_id) = 0 AS by_studio, grouping(category_id) = 0 AS by_category, grouping(y) = 0 AS by_month,
+  studio_id, category_id, CAST(y AS INTEGER) AS year, CAST(m AS INTEGER) AS month, count(*) AS rentals, count(DISTINCT bride_id) AS brides, CAST(sum(dress_price) AS BIGINT) AS revenue
+FROM kept GROUP BY GROUPING SETS ((studio_id, category_id, y, m), (studio_id, category_id), (studio_id, y, m), (category_id, y, m), (studio_id), (category_id), (y, m), ())
+HAVING count(*) > 0
+"""

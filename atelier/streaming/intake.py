@@ -9,7 +9,8 @@ from pyspark.sql import types as T
 from atelier.functions.rules import classify_description
 from atelier.plans.routing import ASSIGNED_COLUMNS, RULE_SQL, assign_batch, classify_requests, delay_minutes, history_loads
 from atelier.sources.schemas import ALTERATION_REQUESTS
-from atelier.streaming.feeds import latest_batch, read_batch, read_feed, run_until_caught_up, write_batch
+from atelier.sources.workspace import materialize
+from atelier.streaming.feeds import latest_batch, read_batch, read_batches, read_feed, run_until_caught_up, write_batch
 
 ASSIGNED_SCHEMA = T.StructType(
     [
@@ -22,6 +23,7 @@ ASSIGNED_SCHEMA = T.StructType(
         T.StructField("seamstress_id", T.LongType()),
     ]
 )
+LOADS_SCHEMA = T.StructType([T.StructField("seamstress_id", T.LongType()), T.StructField("workload", T.LongType())])
 COUNTS_SCHEMA = T.StructType(
     [
         T.StructField("logged_day", T.DateType()),
@@ -32,36 +34,61 @@ COUNTS_SCHEMA = T.StructType(
 
 
 def _assign_each_batch(out: str, seamstresses: DataFrame, history: DataFrame):
-    """Bring the table of assignments up to date with each batch.
+    """Log what each batch changes in the assignments, and the loads after it.
 
     Jobs are handed out in ``fix_id`` order. A request that arrives after later
     ones may change who gets those, so each batch hands out again what follows its
-    first request of a skill, from the loads as they were at that point.
+    first request of a skill, from the loads as they were at that point. Only those
+    earlier assignments are read, and only those that change are written.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = spark.createDataFrame([], ASSIGNED_SCHEMA) if batch_id == 0 else read_batch(spark, f"{out}/assigned", batch_id - 1, ASSIGNED_SCHEMA)
-        if before is None:
-            raise RuntimeError(f"the assignments of batch {batch_id - 1} are missing under {out}")
+        loads = history if batch_id == 0 else read_batch(spark, f"{out}/loads", batch_id - 1, LOADS_SCHEMA)
+        if loads is None:
+            raise RuntimeError(f"the loads after batch {batch_id - 1} are missing under {out}")
         batch = batch.persist()
-        first = classify_requests(batch).groupBy("fix_type").agg(F.min("fix_id").alias("_first"))
-        placed = before.join(first, "fix_type", "left")
-        follows = F.coalesce(F.col("fix_id") > F.col("_first"), F.lit(False))
-        kept = placed.where(~follows).select(*before.columns)
-        added = kept.where(F.col("seamstress_id").isNotNull()).groupBy("seamstress_id").agg(F.count(F.lit(1)).alias("workload"))
-        loads = history.select("seamstress_id", F.col("workload").cast("long")).unionByName(added)
-        loads = loads.groupBy("seamstress_id").agg(F.sum("workload").cast("long").alias("workload"))
-        again = placed.where(follows).select("fix_id", "bride_id", "dress_id", "description", "logged_at")
-        assigned, rejected = assign_batch(batch.select(*again.columns).unionByName(again), seamstresses, loads)
+        first = classify_requests(batch).where(F.col("fix_type").isNotNull()).groupBy("fix_type").agg(F.min("fix_id").alias("_first"))
+        earliest = first.agg(F.min("_first")).first()[0]
+        before = _latest(_logged(spark, out).where((F.col("batch") < batch_id) & (F.col("fix_id") > F.lit(earliest))))
+        again = materialize(before.join(first, "fix_type").where("fix_id > _first").select(*ASSIGNED_COLUMNS))
+        loads = _added(loads, again, -1)
+        requests = [c for c in again.columns if c not in ("fix_type", "seamstress_id")]
+        assigned, rejected = assign_batch(batch.select(*requests).unionByName(again.select(*requests)), seamstresses, loads)
+        assigned = materialize(assigned)
+        who = F.struct("seamstress_id").alias("_who")  # equal also when both are null
+        changed = assigned.select("*", who).join(again.select("fix_id", who), ["fix_id", "_who"], "left_anti")
         write_batch(rejected, f"{out}/rejected", batch_id)
-        # The assignments go last: they are what the next batch starts from.
-        write_batch(kept.unionByName(assigned.select(*before.columns)), f"{out}/assigned", batch_id)
+        write_batch(changed.select(*ASSIGNED_COLUMNS), f"{out}/assigned", batch_id)
+        # The loads go last: they are what the next batch starts from.
+        write_batch(_added(loads, assigned, 1), f"{out}/loads", batch_id)
         batch.unpersist()
 
     return run
 
 
+def _logged(spark: SparkSession, out: str) -> DataFrame:
+    return read_batches(spark, f"{out}/assigned", T.StructType([*ASSIGNED_SCHEMA, T.StructField("batch", T.IntegerType())]))
+
+
+def _latest(logged: DataFrame) -> DataFrame:
+    """The last logged row of each request."""
+    row = F.struct(*[c for c in ASSIGNED_COLUMNS if c != "fix_id"])
+    return logged.groupBy("fix_id").agg(F.max_by(row, "batch").alias("_row")).select("fix_id", "_row.*")
+
+
+def _added(loads: DataFrame, assigned: DataFrame, sign: int) -> DataFrame:
+    """The loads with ``assigned`` jobs added or taken away, one row per seamstress."""
+    jobs = assigned.where(F.col("seamstress_id").isNotNull()).groupBy("seamstress_id").agg((sign * F.count(F.lit(1))).alias("workload"))
+    both = loads.select("seamstress_id", F.col("workload").cast("long")).unionByName(jobs)
+    return both.groupBy("seamstress_id").agg(F.sum("workload").cast("long").alias("workload"))
+
+
+def current_loads(spark: SparkSession, out: str) -> DataFrame:
+    """``seamstress_id, workload``: the jobs each seamstress holds after the latest batch, those logged before the stream included."""
+    return latest_batch(spark, f"{out}/loads", LOADS_SCHEMA)
+
+
 def stream_assign_alterations(
     spark: SparkSession,
     feed_folder: str,
@@ -78,9 +105,10 @@ def stream_assign_alterations(
 
     The result equals the batch assignment of the same requests, in whatever order
     they arrive. Redelivered copies are dropped across micro-batches by the
-    stream's checkpointed de-duplication state. Each batch commits the whole table
-    of assignments under ``out`` and reads only the one before it; a batch replayed
-    after a restart skips whatever it had already committed.
+    stream's checkpointed de-duplication state. Each batch commits the assignments
+    it changes, its rejects and the seamstresses' new loads (:func:`current_loads`)
+    under ``out``; a batch replayed after a restart skips whatever it had already
+    committed.
     """
     feed = read_feed(spark, feed_folder, ALTERATION_REQUESTS, glob=glob, max_files_per_batch=max_files_per_batch)
     requests = feed.dropDuplicates(["fix_id"])
@@ -93,7 +121,7 @@ def stream_assign_alterations(
         run_until_caught_up(writer)
     else:
         writer.start()
-    return latest_batch(spark, f"{out}/assigned", ASSIGNED_SCHEMA).select(*ASSIGNED_COLUMNS)
+    return _latest(_logged(spark, out)).select(*ASSIGNED_COLUMNS)
 
 
 def intake_daily_counts(requests: DataFrame) -> DataFrame:

@@ -49,6 +49,7 @@ CASES = {
     "revenue_report": (jobs.revenue_report, revenue.REVENUE_REPORT_SQL),
     "revenue_by_year_month": (jobs.revenue_by_year_month, revenue.REVENUE_BY_YEAR_MONTH_SQL),
     "revenue_by_studio_month": (jobs.revenue_by_studio_month, revenue.REVENUE_BY_STUDIO_MONTH_SQL),
+    "revenue_drilldown": (jobs.revenue_drilldown, revenue.REVENUE_DRILLDOWN_SQL),
     "revenue_by_category": (jobs.revenue_by_category, revenue.REVENUE_BY_CATEGORY_SQL),
     "top_dresses_by_revenue": (jobs.top_dresses_by_revenue, revenue.TOP_DRESSES_BY_REVENUE_SQL),
     "unpaid_balance_by_bride": (jobs.unpaid_balance_by_bride, revenue.UNPAID_BALANCE_BY_BRIDE_SQL),

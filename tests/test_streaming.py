@@ -50,6 +50,12 @@ def test_assignment_stream_over_batches_and_restart(spark, scratch):
     got = intake.stream_assign_alterations(spark, feed, s.alterations, s.seamstresses, out, ckpt, max_files_per_batch=1)
     expected = routing.assign_alterations(s.alteration_requests, s.alterations, s.seamstresses)
     assert _rows(got) == _rows(expected)
+    after = routing.workload_after_assignment(s.seamstresses, s.alterations, expected).where("after > 0").select("seamstress_id", "after")
+    known = intake.current_loads(spark, out).join(s.seamstresses, "seamstress_id", "left_semi")
+    assert _rows(known) == _rows(after)
+    # Requests arrive in order here, so a batch writes its own and no earlier ones.
+    sizes = {r["batch"]: r["count"] for r in intake._logged(spark, out).groupBy("batch").count().collect()}
+    assert sum(sizes.values()) == expected.count() and max(sizes.values()) <= pieces[0].num_rows
     again = intake.stream_assign_alterations(spark, feed, s.alterations, s.seamstresses, out, ckpt, max_files_per_batch=1)
     assert _rows(again) == _rows(expected)
     schema = "fix_id long, description string, reason string"
