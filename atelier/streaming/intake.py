@@ -48,25 +48,35 @@ def _assign_each_batch(out: str, seamstresses: DataFrame, history: DataFrame):
         if loads is None:
             raise RuntimeError(f"the loads after batch {batch_id - 1} are missing under {out}")
         batch = batch.persist()
-        first = classify_requests(batch).where(F.col("fix_type").isNotNull()).groupBy("fix_type").agg(F.min("fix_id").alias("_first"))
-        earliest = first.agg(F.min("_first")).first()[0]
-        before = _latest(_logged(spark, out).where((F.col("batch") < batch_id) & (F.col("fix_id") > F.lit(earliest))))
-        again = materialize(before.join(first, "fix_type").where("fix_id > _first").select(*ASSIGNED_COLUMNS))
-        loads = _added(loads, again, -1)
-        requests = [c for c in again.columns if c not in ("fix_type", "seamstress_id")]
-        assigned, rejected = assign_batch(batch.select(*requests).unionByName(again.select(*requests)), seamstresses, loads)
-        assigned = materialize(assigned)
-        who = F.struct("seamstress_id").alias("_who")  # equal also when both are null
-        changed = assigned.select("*", who).join(again.select("fix_id", who), ["fix_id", "_who"], "left_anti")
+        again = None if batch_id == 0 else _handed_out_again(spark, out, batch, batch_id)
+        if again is None:
+            changed, rejected = assign_batch(batch, seamstresses, loads)
+        else:
+            requests = [c for c in again.columns if c not in ("fix_type", "seamstress_id")]
+            assigned, rejected = assign_batch(batch.select(*requests).unionByName(again.select(*requests)), seamstresses, _added(loads, again, -1))
+            who = F.struct("seamstress_id").alias("_who")  # equal also when both are null
+            changed = assigned.select("*", who).join(again.select("fix_id", who), ["fix_id", "_who"], "left_anti")
         write_batch(rejected, f"{out}/rejected", batch_id)
         write_batch(changed.select(*ASSIGNED_COLUMNS), f"{out}/assigned", batch_id)
         # The loads go last: they are what the next batch starts from.
-        write_batch(_added(loads, assigned, 1), f"{out}/loads", batch_id)
+        written = read_batch(spark, f"{out}/assigned", batch_id, ASSIGNED_SCHEMA)
+        if again is not None:
+            loads = _added(loads, again.join(written.select("fix_id"), "fix_id", "left_semi"), -1)
+        write_batch(_added(loads, written, 1), f"{out}/loads", batch_id)
         batch.unpersist()
 
     return run
 
 
+def _handed_out_again(spark: SparkSession, out: str, batch: DataFrame, batch_id: int) -> DataFrame | None:
+    """Earlier assignments that follow the batch's first request of their skill, if there are any."""
+    first = classify_requests(batch).where(F.col("fix_type").isNotNull()).groupBy("fix_type").agg(F.min("fix_id").alias("_first"))
+    earliest = first.agg(F.min("_first")).first()[0]
+    before = _latest(_logged(spark, out).where((F.col("batch") < batch_id) & (F.col("fix_id") > F.lit(earliest))))
+    again = materialize(before.join(first, "fix_type").where("fix_id > _first").select(*ASSIGNED_COLUMNS))
+    return None if again.isEmpty() else again
+
+
 def _logged(spark: SparkSession, out: str) -> DataFrame:
     return read_batches(spark, f"{out}/assigned", T.StructType([*ASSIGNED_SCHEMA, T.StructField("batch", T.IntegerType())]))
 
