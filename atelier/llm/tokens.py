@@ -14,7 +14,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Memory for known words, and about what a word takes of it besides its bytes and ids.
-ROOM, WORD_ROOM = 96 << 20, 170
+ROOM, WORD_ROOM = 320 << 20, 170
 _MARK = "\x01"
 _STOPS = ".,;:!?"
 _TOGETHER = 128
