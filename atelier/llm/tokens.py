@@ -57,10 +57,11 @@ class WordEncoder:
 
     def _keep_all(self, group: list[str], ids: np.ndarray, ends: np.ndarray, gap: int) -> None:
         """Keep words whose tokens end at ``ends``, with ``gap`` tokens between them."""
-        data, begin = ids.tobytes(), 0
-        for word, end in zip(group, (4 * ends).tolist(), strict=True):
-            self._keep(word.encode(), data[begin:end])
+        data, begin, known = ids.tobytes(), 0, self.known
+        for word, end in zip(map(str.encode, group), (4 * ends).tolist(), strict=True):
+            known[word] = data[begin:end]
             begin = end + 4 * gap
+        self.used += WORD_ROOM * len(group) + len(data) + sum(map(len, group))
 
     def _learn(self, words: list[bytes]) -> None:
         """Encode new words, many to a text. Those of letters part by themselves, others need a mark between them."""
