@@ -10,10 +10,12 @@ run to a location of its own, and return what they wrote as read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from atelier.functions.sql import register_sql_functions as _register
-from atelier.plans import booking, calendar, catalog, copies, estimates, history, movements, nightly, quality, registrations, revenue, routing, schedule, substitutes, weddings
+from atelier.plans import booking, calendar, catalog, copies, estimates, forecast, history, movements, moves, nightly, quality, rebalancing, registrations, returning, revenue, routing, schedule, substitutes, weddings
 from atelier.plans.settings import SNAPSHOT_RUN, DailyRun
 from atelier.sources import ingest, inventory
 from atelier.sources.schemas import ALTERATIONS, APPOINTMENTS
@@ -21,7 +23,7 @@ from atelier.sources.snapshots import save_snapshot as _save
 from atelier.sources.tables import Salon, feed_location
 from atelier.sources.workspace import fresh_location
 from atelier.streaming import booking as booking_stream
-from atelier.streaming import changes, intake, movements as movements_stream
+from atelier.streaming import changes, intake, movements as movements_stream, no_shows
 from atelier.streaming import revenue as revenue_stream
 
 
@@ -246,6 +248,15 @@ def cover_seamstress_leave(
     return stored
 
 
+def rebalance_alterations(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Level the open jobs within each skill with as few handovers as possible; writes the updated alterations."""
+    s = Salon(spark, base_dir)
+    target = out or fresh_location(spark, "rebalanced")
+    stored = _save(rebalancing.rebalance_alterations(s.seamstresses, s.alterations, s.alteration_completions), f"{target}/handed")
+    _save(routing.reassigned(s.alterations, stored.withColumnRenamed("to_id", "seamstress_id")), f"{target}/alterations", ALTERATIONS)
+    return stored
+
+
 def skill_load_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """How evenly work is spread within each skill."""
     s = Salon(spark, base_dir)
@@ -431,6 +442,23 @@ def book_all_pickups(
     return _store_bookings(spark, s.appointments, run, out, booking.book_requests(requests, s.appointments, run.today)[0]).drop("generated")
 
 
+def move_up_pickups(spark: SparkSession, base_dir: str, run: DailyRun = SNAPSHOT_RUN, out: str | None = None) -> DataFrame:
+    """Fill slots that were given up with later pickups, from ``run.moves_from``; writes the updated calendar."""
+    s = Salon(spark, base_dir)
+    target = out or fresh_location(spark, "moved-up")
+    slots = changes.calendar_after(s.appointments, s.table("appointment_changes"))
+    stored = _save(moves.move_up_pickups(slots, s.brides, run.moves_from or run.today, run.lead_days), f"{target}/moves")
+    _save(moves.calendar_after_moves(slots, stored), f"{target}/calendar", APPOINTMENTS)
+    return stored
+
+
+def pickup_demand_forecast(spark: SparkSession, base_dir: str, run: DailyRun = SNAPSHOT_RUN) -> DataFrame:
+    """Expected handovers per studio for the 8 weeks before the run's and the 4 from it on."""
+    s = Salon(spark, base_dir)
+    sunday = run.today - dt.timedelta(days=run.today.isoweekday() % 7)
+    return forecast.pickup_demand_forecast(s.brides, s.rentals, run.today, sunday - dt.timedelta(weeks=8))
+
+
 def nightly_studio_run(spark: SparkSession, base_dir: str, run: DailyRun = SNAPSHOT_RUN, out: str | None = None) -> DataFrame:
     """The chain's nightly job; returns each studio's figures for the day.
 
@@ -551,6 +579,13 @@ def approx_workload_percentiles(spark: SparkSession, base_dir: str) -> DataFrame
     return estimates.approx_workload_percentiles(s.seamstresses, s.alterations)
 
 
+def approx_returning_brides(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Estimated brides, and returning ones, of the year up to each month; stores the daily summaries they rest on."""
+    daily = returning.daily_bookers(Salon(spark, base_dir).rentals)
+    stored = _save(daily, f"{out or fresh_location(spark, 'bookers')}/days")
+    return returning.returning_brides(stored, returning.trailing_years(stored)).select("year", "month", "brides_est", "returning_est")
+
+
 def audit_sample_rentals(spark: SparkSession, base_dir: str, run: DailyRun = SNAPSHOT_RUN) -> DataFrame:
     """A reproducible 1% sample of rentals per studio."""
     s = Salon(spark, base_dir)
@@ -618,11 +653,19 @@ def stream_pickup_booking(spark: SparkSession, base_dir: str, run: DailyRun = SN
 
 
 def stream_daily_movements(spark: SparkSession, base_dir: str, run: DailyRun = SNAPSHOT_RUN, folder: str | None = None) -> DataFrame:
-    """The floor list kept live from the rentals feed."""
+    """The floor list kept live from bookings, calendar changes and handovers."""
     s = Salon(spark, base_dir)
     out, ckpt = _stream_dirs(spark, "movements-stream", folder)
-    feed, glob = feed_location(spark, base_dir, "rentals")
-    return movements_stream.stream_daily_movements(spark, feed, s.brides, s.appointments, run.as_of, out, ckpt, glob=glob)
+    feeds = {name: feed_location(spark, base_dir, name) for name in ("rentals", "appointment_changes", "rental_events")}
+    return movements_stream.stream_daily_movements(spark, feeds, s.brides, s.appointments, run.as_of, out, ckpt)
+
+
+def stream_pickup_no_shows(spark: SparkSession, base_dir: str, run: DailyRun = SNAPSHOT_RUN, folder: str | None = None) -> DataFrame:
+    """Alerts for brides who missed their pickup on the run's day or later."""
+    s = Salon(spark, base_dir)
+    out, ckpt = _stream_dirs(spark, "no-shows", folder)
+    feeds = {name: feed_location(spark, base_dir, name) for name in ("appointment_changes", "rental_events")}
+    return no_shows.stream_pickup_no_shows(spark, feeds, s.appointments, s.rentals, run.today, out, ckpt)
 
 
 def stream_rental_handovers(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:

@@ -33,6 +33,7 @@ class DailyRun:
     bride_id: int | None = None
     calendar_until: dt.date | None = None
     away_seamstress_id: int | None = None
+    moves_from: dt.date | None = None
 
     @property
     def today(self) -> dt.date:
@@ -51,4 +52,5 @@ SNAPSHOT_RUN = DailyRun(
     bride_id=2,
     calendar_until=dt.date(2026, 12, 31),
     away_seamstress_id=1,
+    moves_from=dt.date(2026, 6, 23),
 )

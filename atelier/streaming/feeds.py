@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from atelier.sources.commits import committed, is_committed, read_committed, read_labelled, write_committed
+from atelier.sources.schemas import SCHEMAS
 
 
 def read_feed(
@@ -24,6 +27,28 @@ def read_feed(
     return reader.parquet(folder)
 
 
+def read_feeds(spark: SparkSession, feeds: dict[str, tuple[str, str]], *, max_files_per_batch: int | None = None) -> DataFrame:
+    """Several tables' feeds, each at ``(folder, glob)``, as one stream.
+
+    Every row has one struct column per table, and only that of its own table isn't NULL.
+    """
+    parts = []
+    for name, (folder, glob) in feeds.items():
+        rows = read_feed(spark, folder, SCHEMAS[name], glob=glob, max_files_per_batch=max_files_per_batch)
+        parts.append(rows.select([F.struct("*").alias(t) if t == name else F.lit(None).cast(SCHEMAS[t]).alias(t) for t in feeds]))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def rows_of(feed: DataFrame, table: str) -> DataFrame:
+    """The rows that one table contributed to :func:`read_feeds`, with its own columns."""
+    return feed.where(F.col(table).isNotNull()).select(f"{table}.*")
+
+
+def feed_schema(*tables: str) -> T.StructType:
+    """What :func:`read_feeds` returns for these tables, with the ``batch`` number."""
+    return T.StructType([*[T.StructField(t, SCHEMAS[t]) for t in tables], T.StructField("batch", T.IntegerType())])
+
+
 def write_batch(df: DataFrame, out: str, batch_id: int) -> None:
     """Commit a micro-batch's rows once under ``out``; a replayed batch writes nothing.
 

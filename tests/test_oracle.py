@@ -7,7 +7,7 @@ import pytest
 from atelier import jobs
 from atelier.plans import booking, calendar, catalog, movements, quality, registrations, revenue, routing, substitutes, weddings
 from atelier.sources import ingest, inventory
-from atelier.streaming import changes, intake
+from atelier.streaming import changes, intake, no_shows
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 
@@ -64,6 +64,7 @@ CASES = {
     "stream_rental_revenue": (jobs.stream_rental_revenue, revenue.REVENUE_BY_YEAR_MONTH_SQL),
     "stream_rental_handovers": (jobs.stream_rental_handovers, changes.RENTAL_HANDOVERS_SQL),
     "stream_calendar_changes": (jobs.stream_calendar_changes, changes.CALENDAR_CHANGES_SQL),
+    "stream_pickup_no_shows": (jobs.stream_pickup_no_shows, no_shows.PICKUP_NO_SHOWS_SQL),
     "substitute_dresses": (jobs.substitute_dresses, substitutes.SUBSTITUTE_DRESSES_SQL),
     "merge_bride_registrations": (jobs.merge_bride_registrations, registrations.MERGE_BRIDE_REGISTRATIONS_SQL),
     "seamstress_backlog": (jobs.seamstress_backlog, routing.SEAMSTRESS_BACKLOG_SQL),

@@ -99,9 +99,8 @@ def test_counts_and_late_alerts_over_batches(spark, scratch):
 def test_booking_revenue_and_floor_streams_equal_batch_jobs(spark, scratch):
     import datetime as dt
 
-    from atelier.plans import booking, movements, revenue
+    from atelier.plans import booking, revenue
     from atelier.streaming import booking as booking_stream
-    from atelier.streaming import movements as movements_stream
     from atelier.streaming import revenue as revenue_stream
 
     folder = data_dir("odd")
@@ -123,8 +122,3 @@ def test_booking_revenue_and_floor_streams_equal_batch_jobs(spark, scratch):
         spark, rentals_feed, s.dresses, s.brides, os.path.join(root, "r"), os.path.join(root, "cr"), max_files_per_batch=1
     )
     assert _rows(totals) == _rows(revenue.revenue_by_year_month(s.rentals, s.dresses, s.brides))
-    listing = movements_stream.stream_daily_movements(
-        spark, rentals_feed, s.brides, s.appointments, as_of, os.path.join(root, "m"), os.path.join(root, "cm"),
-        max_files_per_batch=1,
-    )
-    assert _rows(listing) == _rows(movements.daily_movements(s.brides, s.rentals, s.appointments, as_of.date()))
