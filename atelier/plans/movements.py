@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from atelier.functions.rules import PICKUP
 from atelier.plans.common import brides_with_event, distinct_rentals, left_join_nullable
-from atelier.sources.commits import committed, read_committed, write_committed
+from atelier.sources.commits import committed, read_committed, write_committed_by
 
 MOVEMENT_COLUMNS = ["bride_id", "bride_name", "bride_phone", "dress_id", "action", "paid"]
 OVERDUE_RETURN = "Overdue Return"
@@ -144,17 +144,21 @@ def daily_movements_backfill(
     last_day: dt.date,
     out_path: str,
     min_days: int = 1,
+    days_per_pass: int = 31,
 ) -> DataFrame:
     """Rebuild the daily list for every day from ``first_day`` to ``last_day`` into ``out_path``.
 
-    Each day is computed and committed by itself, a day without movements too. A
-    rerun after a stop computes only the days that are not committed, and never
-    touches the others. Returns the whole backfill as committed under ``out_path``.
+    Up to ``days_per_pass`` days are computed in one pass over the tables. Each is
+    committed on its own, a day without movements too. A rerun after a stop computes
+    only the days that are not committed, and never touches the others. Returns the
+    whole backfill as committed under ``out_path``.
     """
     spark = brides.sparkSession
     wanted = [first_day + dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)]
-    for day in sorted(set(wanted) - written_days(spark, out_path)):
-        write_committed(movements_over_days(brides, rentals, appointments, [day], min_days).drop("day"), out_path, {"day": day})
+    missing = sorted(set(wanted) - written_days(spark, out_path))
+    for i in range(0, len(missing), days_per_pass):
+        days = missing[i : i + days_per_pass]
+        write_committed_by(movements_over_days(brides, rentals, appointments, days, min_days), out_path, "day", days)
     return read_committed(spark, out_path, ["day"], BACKFILL_SCHEMA).where(
         F.col("day").between(F.lit(first_day), F.lit(last_day))
     )

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from atelier.sources.workspace import materialize
+
 
 def _labels_path(labels: dict[str, object]) -> str:
     return "".join(f"/{k}={v}" for k, v in labels.items())
@@ -60,6 +62,10 @@ def read_labelled(spark: SparkSession, root: str, labels: dict[str, object], sch
     return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/data{_labels_path(labels)}/attempt={attempt}")
 
 
+def _new_attempt() -> str:
+    return f"a{time.time_ns():020d}-{uuid.uuid4().hex}"
+
+
 def write_committed(
     df: DataFrame, root: str, labels: dict[str, object] | None = None, partition_by: tuple[str, ...] = ()
 ) -> str:
@@ -67,13 +73,33 @@ def write_committed(
     spark = df.sparkSession
     base = root.rstrip("/")
     where = _labels_path(labels or {})
-    attempt = f"a{time.time_ns():020d}-{uuid.uuid4().hex}"
+    attempt = _new_attempt()
     df.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{base}/data{where}/attempt={attempt}")
     marker = spark.createDataFrame([(True,)], "committed boolean")
     marker.write.mode("errorifexists").parquet(f"{base}/commits{where}/attempt={attempt}")
     return attempt
 
 
+def write_committed_by(df: DataFrame, root: str, key: str, values: list) -> None:
+    """Commit the rows of ``df`` for each of ``values`` of column ``key`` on its own, computing ``df`` once.
+
+    The rows are the same as after one :func:`write_committed` per value, and a
+    value without rows is committed too.
+    """
+    base, attempt, rows = root.rstrip("/"), _new_attempt(), materialize(df)
+    found = rows.select(key).distinct()
+
+    def split(part: DataFrame, folder: str) -> None:
+        part.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy(key, "attempt").parquet(f"{base}/{folder}")
+
+    with_rows = {row[0] for row in found.collect()}
+    if with_rows:
+        split(rows.repartitionByRange(key, *[c for c in df.columns if c != key]), "data")
+        split(found.withColumn("committed", F.lit(True)).coalesce(1), "commits")
+    for value in sorted(set(values) - with_rows):
+        write_committed(rows.where(F.lit(False)).drop(key), root, {key: value})
+
+
 def read_committed(spark: SparkSession, root: str, keys: list[str], schema: T.StructType) -> DataFrame:
     """All committed rows under ``root`` (labels and partitions as columns), cast to ``schema``."""
     base = root.rstrip("/")

@@ -81,21 +81,33 @@ def test_unused_slots_of_past_weeks_do_not_serve_later_brides(spark):
 
 def test_backfill_resumes_after_the_last_finished_day(spark, scratch, monkeypatch):
     out = os.path.join(scratch, f"backfill-{uuid.uuid4().hex}")
-    tables = frame(spark, "brides", []), frame(spark, "rentals", []), frame(spark, "appointments", [])
+    # A bride whose dress is overdue from 2 June on, so that the first day has no rows.
+    when = dt.datetime(2026, 1, 1)
+    brides = frame(spark, "brides", [(1, "made up", None, dt.date(2026, 6, 1), 1, when)])
+    tables = brides, frame(spark, "rentals", [(1, 1, 5, None, None, None, when)]), frame(spark, "appointments", [])
     first, last = dt.date(2026, 6, 1), dt.date(2026, 6, 4)
     compute, days = movements.movements_over_days, []
 
     def stop_on_third(*args):
         if len(days) == 2:
             raise RuntimeError("stopped")
-        days.append(args[3][0])
+        days.extend(args[3])
         return compute(*args)
 
     monkeypatch.setattr(movements, "movements_over_days", stop_on_third)
     with pytest.raises(RuntimeError):
-        movements.daily_movements_backfill(*tables, first, last, out)
+        movements.daily_movements_backfill(*tables, first, last, out, days_per_pass=2)
     assert movements.written_days(spark, out) == set(days) == {dt.date(2026, 6, 1), dt.date(2026, 6, 2)}
     again = []
-    monkeypatch.setattr(movements, "movements_over_days", lambda *args: again.append(args[3][0]) or compute(*args))
-    assert movements.daily_movements_backfill(*tables, first, last, out).count() == 0
+    monkeypatch.setattr(movements, "movements_over_days", lambda *args: again.extend(args[3]) or compute(*args))
+    whole = movements.daily_movements_backfill(*tables, first, last, out)
+    assert sorted(r["day"].day for r in whole.collect()) == [2, 3, 4]
     assert again == [dt.date(2026, 6, 3), dt.date(2026, 6, 4)]
+
+
+def test_backfill_without_any_movements(spark, scratch):
+    out = os.path.join(scratch, f"backfill-{uuid.uuid4().hex}")
+    tables = frame(spark, "brides", []), frame(spark, "rentals", []), frame(spark, "appointments", [])
+    days = dt.date(2026, 6, 1), dt.date(2026, 6, 2)
+    assert movements.daily_movements_backfill(*tables, *days, out).count() == 0
+    assert movements.written_days(spark, out) == set(days)
