@@ -56,29 +56,32 @@ def search(shards: DataFrame, queries: DataFrame, find: Search, k: int, score: s
     ``find`` gets the queries' ids and rows, the shard's ids and rows, and its
     links, and yields each query's number with the ids and scores it found.
     Returns ``query_id, rank, vec_id, score``, best first, ties to smaller ids.
+    A shard is read once, and the query blocks pass by it one after the other.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = None
         for batch in batches:
-            for pair in range(batch.num_rows):
-                query_ids, ids = (np.frombuffer(batch.column(c)[pair].as_py(), "<i8") for c in ("query_ids", "ids"))
-                query_rows, rows = (np.frombuffer(batch.column(c)[pair].as_py(), "<f8") for c in ("query_rows", "rows"))
-                found = [*find(query_ids, query_rows.reshape(len(query_ids), -1), ids, rows.reshape(len(ids), -1), batch.column("links")[pair].as_py())]
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "query_id": np.repeat(query_ids[[q for q, _, _ in found]], [len(i) for _, i, _ in found]),
-                        "vec_id": np.concatenate([i for _, i, _ in found]),
-                        "score": np.concatenate([s for _, _, s in found]),
-                    }
-                )
-
-    shard_count, block_count = shards.agg(F.max("part")).first()[0], queries.agg(F.max("part")).first()[0]
-    if shard_count is None or block_count is None:
-        pairs = shards.selectExpr("part", "ids", "rows", "links", "ids AS query_ids", "rows AS query_rows").where("false")
-    else:
-        blocks = queries.selectExpr("part AS block", "ids AS query_ids", "rows AS query_rows", f"explode(sequence(0L, {shard_count}L)) AS part")
-        pairs = shards.selectExpr("*", f"explode(sequence(0L, {block_count}L)) AS block").join(blocks, ["part", "block"])
-    found = pairs.select("query_ids", "query_rows", "ids", "rows", "links").mapInArrow(run, RESULT.format(score))
+            for row in range(batch.num_rows):
+                ids, rows = (np.frombuffer(batch.column(c)[row].as_py(), kind) for c, kind in (("ids", "<i8"), ("rows", "<f8")))
+                rows = rows.reshape(len(ids), -1)
+                if not batch.column("block")[row].is_valid:
+                    shard = ids, rows, batch.column("links")[row].as_py()
+                elif shard:
+                    found = [*find(ids, rows, *shard)]
+                    yield pa.RecordBatch.from_pydict(
+                        {
+                            "query_id": np.repeat(ids[[q for q, _, _ in found]], [len(i) for _, i, _ in found]),
+                            "vec_id": np.concatenate([i for _, i, _ in found]),
+                            "score": np.concatenate([s for _, _, s in found]),
+                        }
+                    )
+
+    last = shards.agg(F.max("part")).first()[0] or 0
+    blocks = queries.selectExpr(f"explode(sequence(0L, {last}L)) AS part", "part AS block", "ids", "rows", "links")
+    placed = shards.selectExpr("part", "CAST(null AS long) AS block", "ids", "rows", "links").union(blocks)
+    placed = placed.repartitionById(last + 1, F.col("part").cast("int")).sortWithinPartitions(F.asc_nulls_first("block"))
+    found = placed.select("block", "ids", "rows", "links").mapInArrow(run, RESULT.format(score))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 

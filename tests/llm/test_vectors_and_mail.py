@@ -63,6 +63,13 @@ def test_few_or_no_vectors(vectors, search):
     assert search(vectors.where("false"), vectors.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("search", [largest_inner_products, nearest_neighbours])
+def test_queries_reach_the_shards_without_a_broadcast(vectors, search, capsys):
+    search(vectors, vectors.where("vec_id % 50 = 0")).explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "Broadcast" not in plan
+
+
 def test_conversations_from_quotes(spark):
     mail = [
         (1, 1, 1, "Shall we meet?\n\nOn Monday?", "a"),
