@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from atelier.llm.tokens import word_encoder
+from atelier.llm.tokens import ROOM, word_encoder
 
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 CLASSES = 64
@@ -121,11 +121,11 @@ def harmonic_sequences(documents: Iterable[Piece], capacity: int) -> Iterator[li
         yield sequence.pieces
 
 
-def _pack(tokenizer: str, capacity: int, end_id: int):
+def _pack(tokenizer: str, capacity: int, end_id: int, word_room: int = ROOM):
     end = end_id.to_bytes(4, "little")
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        encode = word_encoder(tokenizer).encode
+        encode = word_encoder(tokenizer, word_room).encode
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.binary())):
                 ids = memoryview(encode(text.as_py()) + end)
@@ -153,7 +153,7 @@ def _pack(tokenizer: str, capacity: int, end_id: int):
     return run
 
 
-def pack_sequences(documents: DataFrame, tokenizer: str, *, capacity: int = 4096, end_id: int = 2) -> DataFrame:
+def pack_sequences(documents: DataFrame, tokenizer: str, *, capacity: int = 4096, end_id: int = 2, word_room: int = ROOM) -> DataFrame:
     """Pack every document's tokens, with ``end_id`` behind them, into sequences of ``capacity`` tokens.
 
     Takes ``documents(doc_id, text)``; other columns are ignored, a null text
@@ -162,6 +162,8 @@ def pack_sequences(documents: DataFrame, tokenizer: str, *, capacity: int = 4096
     ``length`` and ``ids`` (little-endian unsigned 32-bit), the document's
     ``doc_tokens``, and its place: ``sequence_id`` and ``offset``. Sequences are
     full but for a few at the end of each partition, whose lengths are powers of
-    two. An empty table gives an empty result.
+    two. An empty table gives an empty result. Each Python worker remembers the ids
+    of known words in about ``word_room`` bytes; less room takes more time and
+    changes no row.
     """
-    return documents.selectExpr("doc_id", "string(text) AS text").mapInArrow(_pack(tokenizer, capacity, end_id), SCHEMA)
+    return documents.selectExpr("doc_id", "string(text) AS text").mapInArrow(_pack(tokenizer, capacity, end_id, word_room), SCHEMA)

@@ -112,7 +112,7 @@ def _letters_only(word: str) -> bool:
     return word.isalpha() and (word.isascii() or word.lower().isalpha())
 
 
-@lru_cache(maxsize=2)
-def word_encoder(path: str) -> WordEncoder:
-    """One encoder per worker process and tokenizer file, kept between tasks."""
-    return WordEncoder(path)
+@lru_cache(maxsize=1)
+def word_encoder(path: str, room: int = ROOM) -> WordEncoder:
+    """The worker process's encoder, kept between tasks until one for another file or room takes its place."""
+    return WordEncoder(path, room)

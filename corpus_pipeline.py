@@ -19,6 +19,9 @@ from atelier.llm import languages, mixing, near_duplicates, packing, personal_da
 from atelier.llm.queries import table, tokenizer_file
 from atelier.llm.storage import stored
 
+#: Bytes for known words in each Python worker that packs. The executors' heaps are still large from the stages before.
+WORD_ROOM = 96 << 20
+
 
 def _few_texts_at_once(spark: SparkSession) -> None:
     """Hand Python workers batches of a thousand rows, as texts can be long. The session keeps this setting."""
@@ -59,7 +62,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack the documents' tokens into sequences of 4096."""
     _few_texts_at_once(spark)
-    return packing.pack_sequences(docs, tokenizer_file())
+    return packing.pack_sequences(docs, tokenizer_file(), word_room=WORD_ROOM)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

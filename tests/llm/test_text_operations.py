@@ -98,6 +98,12 @@ def test_sequences_hold_every_token_once(documents, empty, tokenizer):
     assert packing.pack_sequences(empty, tokenizer).count() == 0
 
 
+def test_packing_needs_little_room_for_words(documents, tokenizer):
+    order = ["sequence_id", "offset"]
+    expected = packing.pack_sequences(documents, tokenizer).orderBy(order).collect()
+    assert packing.pack_sequences(documents, tokenizer, word_room=1 << 12).orderBy(order).collect() == expected
+
+
 def test_token_files_round_trip(documents, empty, tokenizer, tmp_path):
     coder = Tokenizer.from_file(tokenizer)
     files = token_files.write_token_files(documents, str(tmp_path), tokenizer)
